@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +63,38 @@ def resume_star_load(wh: Warehouse, stopped_after=("dim_sector", "dim_company"))
 def catch_up_runs(wh: Warehouse, inputs: MarketInputs, first: dt.date, last: dt.date) -> list:
     """One ingest and star load per calendar day from ``first`` to ``last``, each seeing what had landed.
 
-    Returns (run_date, staged_rows, facts_inserted) per day.
+    A day's ingest depends only on staging, so it runs while the previous
+    day's star load, which stops at that day's load, is still writing; star
+    loads themselves run one after another in day order.  Returns
+    (run_date, staged_rows, facts_inserted) per day.
     """
-    out, day = [], first
+    days = []
+    day = first
     while day <= last:
-        counts = daily_run(wh, inputs, day, run_time_of(day), incremental=True)
-        out.append((day, int(counts["staging"]), int(counts["fact_prices"])))
+        days.append(day)
         day += dt.timedelta(days=1)
+    out = []
+    with ThreadPoolExecutor(max_workers=1) as star_worker:
+        pending = None
+        for day in days:
+            result = ingest.ingest_bars(wh, inputs, day, run_time_of(day))
+            upto = result.load_id if result.load_id is not None else None
+            if pending is not None:
+                out.append(pending[0]())
+            loader = star_worker.submit(star.load_star_new_loads, wh, upto) if upto is not None else None
+            pending = (_collect(day, result.rows_written, loader),)
+        if pending is not None:
+            out.append(pending[0]())
     return out
 
 
+def _collect(day: dt.date, staged: int, loader):
+    def finish():
+        facts = loader.result()["fact_prices"] if loader is not None else 0
+        return (day, int(staged), int(facts))
+    return finish
+
+
 def rebuild_star(wh: Warehouse) -> dict:
     """Build the star afresh from all of staging in a new generation, then swap it in at once."""
     target = wh.current_generation() + 1
