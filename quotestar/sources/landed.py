@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestar import schemas
 
-# CSV landing files: a header row, NaN written as NaN, null as an empty field and
-# timestamps in ISO form with their offset.
+# CSV landing files: a header row, NaN written as NaN, null as an empty field,
+# timestamps in ISO form with their offset, and text kept with its spaces.
 CSV_OPTIONS = {
     "header": "true",
     "nanValue": "NaN",
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
