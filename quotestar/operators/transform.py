@@ -120,3 +120,18 @@ def transform_wide_bars(wide: DataFrame, universe: DataFrame, names: DataFrame,
         F.lit(None).cast("long").alias("batch_id"),
     )
     return enrich(rows, names, sectors).select(*schemas.STAGED_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the landed tables as views) for the lookup jobs above.
+DISTINCT_UNIVERSE_SQL = """
+SELECT ticker, MIN(list_pos) AS first_pos, COUNT(*) AS times_listed
+FROM ticker_universe
+GROUP BY ticker
+"""
+
+RESOLVE_LOOKUPS_SQL = """
+WITH n AS (SELECT ticker, arg_max(company_name, entry_pos) AS company_name FROM ticker_names GROUP BY ticker),
+     s AS (SELECT ticker, arg_max(sector, entry_pos) AS sector FROM ticker_sectors GROUP BY ticker)
+SELECT COALESCE(n.ticker, s.ticker) AS ticker, n.company_name, s.sector
+FROM n FULL OUTER JOIN s ON n.ticker = s.ticker
+"""

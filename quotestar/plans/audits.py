@@ -318,3 +318,32 @@ def ticker_lag_report(landed: DataFrame, staging: DataFrame, before: dt.date) ->
         "ticker", "last_landed_date", "first_staged_date", "last_staged_date",
         missing.cast("long").alias("missing_rows"),
     ).where(F.col("missing_rows") > 0)
+
+
+# Reference SQL (DuckDB, over the landed tables as views) for some of the audits above.
+PRESENT_TICKERS_SQL = """
+WITH wanted AS (SELECT DISTINCT ticker FROM ticker_universe),
+     landed AS (SELECT ticker, COUNT(*) AS n FROM price_bars GROUP BY ticker)
+SELECT w.ticker, COALESCE(l.n, 0) > 0 AS delivered, COALESCE(l.n, 0) AS landed_rows
+FROM wanted w LEFT JOIN landed l ON w.ticker = l.ticker
+"""
+
+LOOKUP_CONFLICTS_SQL = """
+SELECT 'names' AS lookup, ticker, COUNT(*) AS entries,
+       COUNT(DISTINCT company_name) + MAX(CASE WHEN company_name IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       arg_max(company_name, entry_pos) AS winning_value
+FROM ticker_names GROUP BY ticker HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'sectors' AS lookup, ticker, COUNT(*) AS entries,
+       COUNT(DISTINCT sector) + MAX(CASE WHEN sector IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       arg_max(sector, entry_pos) AS winning_value
+FROM ticker_sectors GROUP BY ticker HAVING COUNT(*) >= 2
+"""
+
+FREQUENT_LANDED_TICKERS_SQL = """
+WITH t AS (SELECT batch_id, ticker, COUNT(*) AS rows_estimate FROM price_bars GROUP BY batch_id, ticker),
+     b AS (SELECT batch_id, COUNT(*) AS batch_rows FROM price_bars GROUP BY batch_id)
+SELECT t.batch_id, t.ticker, t.rows_estimate, b.batch_rows
+FROM t JOIN b ON t.batch_id = b.batch_id
+WHERE t.rows_estimate >= 0.05 * b.batch_rows
+"""
