@@ -59,14 +59,15 @@ def enrich(rows: DataFrame, names: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def transform_bars(bars: DataFrame, universe: DataFrame, names: DataFrame,
-                   sectors: DataFrame, drop_empty: bool = False) -> DataFrame:
+                   sectors: DataFrame, drop_empty: bool = False, requested_only: bool = False) -> DataFrame:
     """Staging rows from landed long bars.
 
     One row per landed row of a requested ticker: repeats stay repeated and no
     row is dropped for bad values, except that ``drop_empty`` leaves out bars
-    whose six measures are all missing.
+    whose six measures are all missing.  ``requested_only`` says the bars are
+    already limited to requested tickers.
     """
-    rows = clean_landed(keep_requested(bars, universe))
+    rows = clean_landed(bars if requested_only else keep_requested(bars, universe))
     if drop_empty:
         rows = rows.where(~all_measures_null())
     return enrich(rows, names, sectors).select(*schemas.STAGED_COLUMNS)

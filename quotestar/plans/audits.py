@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotestar import schemas
 from quotestar.functions.dates import parse_trade_date
@@ -71,10 +72,13 @@ def validate_bars(wh: Warehouse, bars: DataFrame, universe: DataFrame) -> DataFr
     """
     failing = quality.validate_bars(bars, universe)
     wh.write_table("quarantine", failing, mode="overwrite", partition_by=["batch_id"], dynamic=True)
-    q = wh.spark.read.parquet(wh.path("quarantine"))
+    q = wh.read_table("quarantine", QUARANTINE)
     return q.select(*schemas.LANDED_COLUMNS, "reasons")
 
 
+QUARANTINE = T.StructType(schemas.LANDED_BARS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+
 def bar_quality_summary(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Per landed batch and rule with failures: failing rows next to the batch's size."""
     return quality.rule_counts(bars, universe)

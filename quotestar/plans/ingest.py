@@ -123,7 +123,7 @@ def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date,
     if start >= end:
         return IngestResult(start, end, None, 0, 0, unparsed)
     fetched = scan_bars(visible_bars(inputs.bars, run_time), inputs.universe, start, end)
-    rows = transform_bars(fetched, inputs.universe, inputs.names, inputs.sectors)
+    rows = transform_bars(fetched, inputs.universe, inputs.names, inputs.sectors, requested_only=True)
     left_out = 0
     if drop_empty:
         empty = all_measures_null()
@@ -145,7 +145,7 @@ def backfill_tickers(wh: Warehouse, inputs: MarketInputs, tickers: DataFrame,
         return IngestResult(start, as_of, None, 0)
     chosen = keep_requested(visible_bars(inputs.bars, run_time), tickers.select("ticker"))
     fetched = scan_bars(chosen, inputs.universe, start, as_of)
-    rows = transform_bars(fetched, inputs.universe, inputs.names, inputs.sectors)
+    rows = transform_bars(fetched, inputs.universe, inputs.names, inputs.sectors, requested_only=True)
     load_id = wh.next_load_id()
     written = _stage(wh, rows, load_id)
     return IngestResult(start, as_of, load_id if written else None, written)

@@ -329,7 +329,8 @@ def backfill_tickers(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = _daily_refresh_state(spark, folder)
     i = inputs(spark, folder)
     landed = transform.transform_bars(i.bars, i.universe, i.names, i.sectors)
-    lagging = audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker")
+    # Pinned before the backfill writes to staging, which the report reads.
+    lagging = audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker").checkpoint()
     result = ingest.backfill_tickers(wh, i, lagging, dt.date(2000, 1, 1), DEFAULT_AS_OF)
     star.load_star(wh)
     if result.load_id is None:
