@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestar.llm import hashing
 from quotestar.llm.blocks import paired_parts
 from quotestar.llm.components import connected_components
 from quotestar.llm.tables import read_table, stored
@@ -34,36 +35,15 @@ LEAF = 16
 PART = 1_000
 ROWS = 4_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-
 
 @cache
-def _bytes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per byte: a random number for its lower-case form, and whether it is white space."""
+def _bytes() -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: the code of its lower-case form, and whether it is white space."""
     lower = np.arange(256)
     lower[65:91] += 32
-    codes = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
     space = np.zeros(256, bool)
     space[[32, *range(9, 14)]] = True
-    return codes[lower], space
-
-
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _powers_to(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, 1 << 17)
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        _powers[:] = [np.cumprod(np.full(size, b)) for b in (_BASE, inverse)]
-    return _powers
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    x = (x ^ (x >> np.uint64(29))) * _MIX
-    return x ^ (x >> np.uint64(32))
+    return hashing.byte_codes()[lower], space
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -74,14 +54,12 @@ def shingle_hashes(text: str) -> np.ndarray:
     begin, end = edges[::2], edges[1::2]
     if not len(begin):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers_to(len(raw))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[raw] * power[:len(raw)])))
-    words = _mixed((sums[end] - sums[begin]) * inverse[begin])
+    words = hashing.stretches(hashing.running_sums(codes[raw]), begin, end)
     n = max(1, len(words) - WORDS + 1)
     total = np.zeros(n, np.uint64)
     for i in range(min(WORDS, len(words))):
-        total = total * _BASE + words[i:i + n]
-    return np.unique(_mixed(total + np.uint64(min(WORDS, len(words)))))
+        total = total * hashing.BASE + words[i:i + n]
+    return np.unique(hashing.mixed(total + np.uint64(min(WORDS, len(words)))))
 
 
 _SET = "n bigint, same binary, keys array<bigint>, counts binary, shingles binary"
@@ -93,7 +71,7 @@ def _described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for text in texts:
             hashes = shingle_hashes(text or "")
             counts = np.bincount((hashes & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-            same = np.array([hashes.sum(), _mixed(hashes ^ _BASE).sum(), len(hashes)], np.uint64)
+            same = np.array([hashes.sum(), hashing.mixed(hashes ^ hashing.BASE).sum(), len(hashes)], np.uint64)
             out.append((len(hashes), same.tobytes(), hashes[:KEYS].view(np.int64),
                         counts.astype(np.uint32 if counts.max() > 0xFFFF else np.uint16).tobytes(),
                         np.sort((hashes >> np.uint64(16)).astype(np.uint32)).tobytes()))
