@@ -104,20 +104,21 @@ def _keep_unparsed(wh: Warehouse, inputs: MarketInputs, run_time, load_id: int)
     return n
 
 
-def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date,
+def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = None,
                 run_time: dt.datetime | None = None, drop_empty: bool = False,
                 default_start: dt.date = DEFAULT_START) -> IngestResult:
     """Daily ingest: stage every requested landed bar dated after the mark and before ``as_of``.
 
     The mark is recomputed from staging on every run, so rerunning with the same
     ``as_of`` finds an empty range and appends nothing.  The new load is
-    numbered one above the greatest in staging.  With ``drop_empty`` bars whose
+    numbered one above the greatest in staging.  ``as_of`` is today unless given.  With ``drop_empty`` bars whose
     six measures are all missing are left out and counted.
     """
+    wh.refuse_stream_fed()
     staging = wh.read_staging()
     marks = staging.agg(F.max("trade_date").alias("last_date"), F.max("load_id").alias("last_load")).first()
     start = marks["last_date"] + dt.timedelta(days=1) if marks["last_date"] else default_start
-    end = as_of
+    end = as_of or dt.date.today()
     load_id = int(marks["last_load"] or 0) + 1
     unparsed = _keep_unparsed(wh, inputs, run_time, load_id)
     if start >= end:
@@ -141,6 +142,7 @@ def backfill_tickers(wh: Warehouse, inputs: MarketInputs, tickers: DataFrame,
     ``tickers`` is a one-column frame of exact ticker texts.  Rows already
     staged are staged again; the star load afterwards only adds missing pairs.
     """
+    wh.refuse_stream_fed()
     if start >= as_of:
         return IngestResult(start, as_of, None, 0)
     chosen = keep_requested(visible_bars(inputs.bars, run_time), tickers.select("ticker"))
@@ -153,6 +155,7 @@ def backfill_tickers(wh: Warehouse, inputs: MarketInputs, tickers: DataFrame,
 
 def ingest_wide_download(wh: Warehouse, inputs: MarketInputs) -> IngestResult:
     """Stage one wide provider response as a new load; the response is the increment, so no range applies."""
+    wh.refuse_stream_fed()
     rows = transform_wide_bars(inputs.wide, inputs.universe, inputs.names, inputs.sectors)
     load_id = wh.next_load_id()
     written = _stage(wh, rows, load_id)

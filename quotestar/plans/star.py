@@ -153,7 +153,8 @@ def last_loaded_load_id(wh: Warehouse) -> int:
     return _ledger(wh)[0]
 
 
-def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list | None = None) -> dict:
+def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list | None = None,
+                        again: list | None = None) -> dict:
     """Star load over staging loads newer than the last completed one.
 
     The result equals running ``load_star`` after each new load in turn: new
@@ -165,18 +166,20 @@ def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list |
     their company had a sector).  Both are read; the fact side is read only
     for the candidates' years.  ``upto`` stops at that load id.  When
     ``touched`` is a list, the first days of the months the candidates fall in
-    are appended to it.
+    are appended to it.  Loads in ``again`` are read even if a star load has consumed
+    them, for rows that reached them later.
     """
     with wh.star_lock():
         staging = wh.read_staging()
         done, company_mark, newest = _ledger(wh, staging, upto)
-        if newest is None or newest <= done:
+        if newest is None or (newest <= done and not again):
             return {t: 0 for t in STAR_STEPS}
-        fresh = staging.where((F.col("load_id") > F.lit(done)) & (F.col("load_id") <= F.lit(newest)))
+        is_fresh = ((F.col("load_id") > F.lit(done)) & (F.col("load_id") <= F.lit(newest))) | F.col("load_id").isin(again or [])
+        fresh = staging.where(is_fresh)
         counts = _run_steps(wh, fresh, STAR_STEPS[:3], None, "iso", in_load_order=True)
         joined = wh.read_star("dim_company").where(F.col("company_sk") > F.lit(company_mark))
         history = join_small(
-            staging.where(F.col("load_id") <= F.lit(done)), joined.select("company_name"),
+            staging.where((F.col("load_id") <= F.lit(done)) & ~is_fresh), joined.select("company_name"),
             "company_name", "left_semi",
         )
         candidates = fresh.unionByName(history)
@@ -187,7 +190,7 @@ def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list |
             touched.extend(months)
         years = sorted({m.year for m in months})
         counts["fact_prices"] = load_fact_prices(wh, candidates, years=years) if years else 0
-        _record(wh, newest, None if counts["dim_company"] else company_mark)
+        _record(wh, max(newest, done), None if counts["dim_company"] else company_mark)
     return counts
 
 
@@ -200,11 +203,11 @@ def load_star_incremental(wh: Warehouse) -> dict:
     """
     with wh.star_lock():
         staging = wh.read_staging()
-        done, _, newest = _ledger(wh, staging)
+        done, company_mark, newest = _ledger(wh, staging)
         fresh = staging.where(F.col("load_id") > F.lit(done))
         counts = _run_steps(wh, fresh, STAR_STEPS, None, "iso")
         if newest is not None and newest > done:
-            _record(wh, newest)
+            _record(wh, newest, company_mark)  # older rows of new companies are still unread
     return counts
 
 

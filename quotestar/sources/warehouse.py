@@ -84,20 +84,38 @@ class Warehouse:
         return self.path("staging")
 
     def read_staging(self) -> DataFrame:
-        return read_or_empty(self.spark, self.staging_path, schemas.STAGING)
+        return read_or_empty(self.spark, self.staging_path, schemas.STAGING).select(*schemas.STAGING_COLUMNS)
 
     def next_load_id(self) -> int:
         """One more than the greatest load_id in staging, 1 when it is empty."""
         row = self.read_staging().agg(F.max("load_id").alias("m")).first()
         return int(row["m"] or 0) + 1
 
-    def write_loads(self, df: DataFrame) -> int:
-        """Write staged rows carrying their ``load_id``; each load present replaces its own partition."""
+    def write_loads(self, df: DataFrame, part: int = 0) -> int:
+        """Write staged rows carrying their ``load_id``; each load present replaces its own ``part``.
+
+        A load that arrives in several deliveries has one part for each.
+        """
         return write_counted(
-            df.select(*schemas.STAGING_COLUMNS), self.staging_path, mode="overwrite",
-            partition_by=["load_id"], dynamic=True, name="w-staging",
+            df.select(*schemas.STAGING_COLUMNS, F.lit(part).alias("part")), self.staging_path, mode="overwrite",
+            partition_by=["load_id", "part"], dynamic=True, name="w-staging",
         )
 
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def mark_stream_fed(self) -> None:
+        """Note that a stream numbers the loads of this staging by its batches."""
+        fs, path = self._file("_fed_by_stream")
+        fs.createNewFile(path)
+
+    def refuse_stream_fed(self) -> None:
+        """Stop a batch ingest whose load numbers a stream would use again."""
+        fs, path = self._file("_fed_by_stream")
+        if fs.exists(path):
+            raise RuntimeError(f"{self.staging_path} is fed by a stream; a batch ingest needs a staging of its own")
+
     # ---- star -----------------------------------------------------------
     def current_generation(self) -> int:
         if self._generation is None:
@@ -130,20 +148,22 @@ class Warehouse:
         self._generation = int(generation)
 
     @contextmanager
-    def star_lock(self, poll_seconds: float = 0.2):
+    def star_lock(self, poll_seconds: float = 0.2, wait_seconds: float = 3600):
         """Hold the warehouse's star-load lock: one writer of the star at a time.
 
         A lock file created atomically in the warehouse guards against other
-        processes; a process-wide lock guards threads sharing one session.
+        processes; a process-wide lock guards threads sharing one session.  A killed
+        load leaves its file behind, so waiting ends with an error that names it.
         """
         lock_path = self.path("_star_load.lock")
         with _PROCESS_LOCKS_GUARD:
             local = _PROCESS_LOCKS.setdefault(lock_path, threading.Lock())
         with local:
-            jvm = self.spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(lock_path)
-            fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            fs, p = self._file("_star_load.lock")
+            give_up = time.monotonic() + wait_seconds
             while not fs.createNewFile(p):
+                if time.monotonic() > give_up:
+                    raise TimeoutError(f"another star load holds {lock_path}; delete the file if that load was killed")
                 time.sleep(poll_seconds)
             try:
                 yield

@@ -43,7 +43,8 @@ class StarLoader:
     """foreachBatch handler: stage each landed batch as load ``batch_id``, then load the star.
 
     The star load covers the micro-batch's loads in batch order in one pass,
-    giving the same star as loading after each batch in turn.
+    giving the same star as loading after each batch in turn.  A landed batch may arrive over
+    several micro-batches: each stages its own part, which a replay replaces.
     """
 
     def __init__(self, wh: Warehouse, universe: DataFrame, names: DataFrame, sectors: DataFrame,
@@ -57,9 +58,10 @@ class StarLoader:
         if not ids:
             return
         rows = transform_bars(df, self.universe, self.names, self.sectors)
-        self.wh.write_loads(rows.withColumn("load_id", F.col("batch_id")))
+        self.wh.mark_stream_fed()
+        self.wh.write_loads(rows.withColumn("load_id", F.col("batch_id")), part=epoch_id)
         touched: list = []
-        star.load_star_new_loads(self.wh, upto=ids[-1], touched=touched)
+        star.load_star_new_loads(self.wh, upto=ids[-1], touched=touched, again=ids)
         if self.on_loaded is not None:
             self.on_loaded(ids, touched)
         self.batches_seen.extend(ids)
@@ -105,18 +107,19 @@ class OverviewMaintainer:
 class QualityRecorder:
     """foreachBatch handler: quarantine failing rows and record rule counts per landed batch.
 
-    Both tables are partitioned by batch and overwritten per batch, so a
-    replayed micro-batch is counted once.
+    Both tables are partitioned by batch and micro-batch and overwritten by
+    partition, so a replayed micro-batch is counted once and a batch that arrives in
+    parts is counted whole.
     """
 
     def __init__(self, wh: Warehouse, universe: DataFrame):
         self.wh, self.universe = wh, universe
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        self.wh.write_table("quarantine", quality.validate_bars(df, self.universe), mode="overwrite",
-                            partition_by=["batch_id"], dynamic=True)
-        self.wh.write_table("batch_quality", quality.rule_counts(df, self.universe), mode="overwrite",
-                            partition_by=["batch_id"], dynamic=True)
+        self.wh.write_table("quarantine", quality.validate_bars(df, self.universe).withColumn("part", F.lit(epoch_id)),
+                            mode="overwrite", partition_by=["batch_id", "part"], dynamic=True)
+        self.wh.write_table("batch_quality", quality.rule_counts(df, self.universe).withColumn("part", F.lit(epoch_id)),
+                            mode="overwrite", partition_by=["batch_id", "part"], dynamic=True)
 
     def read(self) -> DataFrame:
         t = self.wh.read_table(
@@ -128,7 +131,8 @@ class QualityRecorder:
                 schemas.T.StructField("batch_id", schemas.T.LongType()),
             ]),
         )
-        return t.select("batch_id", "rule", "failing_rows", "batch_rows")
+        return t.groupBy("batch_id", "rule").agg(F.sum("failing_rows").alias("failing_rows"),
+                                                 F.sum("batch_rows").alias("batch_rows"))
 
 
 def stream_batch_quality(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
