@@ -7,25 +7,10 @@ planner: a side is broadcast only when its estimated size, which for scans,
 filters and aggregates of files is bounded by the files' size, is below
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it is a shuffle join, and
 adaptive execution still converts it at run time when the shuffled side proves
-small, or splits skewed partitions of the large side.  ``small_side`` adds an
-explicit bounded row count for inputs whose estimate is not a bound.
+small, or splits skewed partitions of the large side.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Tables checked by row count are broadcast when they have at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; the count stops after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded row count shows it is small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -3,24 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# New members up to this count are numbered by one ordered window; more are
-# numbered in parallel over sorted ranges.
-SINGLE_WINDOW_MAX_ROWS = 1_000_000
-
-
 def assign_keys(new_members: DataFrame, key_col: str, order_cols: list, start: int,
-                single_window_max: int = SINGLE_WINDOW_MAX_ROWS, bounded: bool = False) -> DataFrame:
+                bounded: bool = False) -> DataFrame:
     """Number distinct new members start+1, start+2, ... in ``order_cols`` order.
 
     The numbering depends only on the members and the order, never on how the
-    data is partitioned, so a rerun assigns the same keys.  Small sets (checked
-    by a bounded count, or ``bounded`` when the caller knows the set is small,
-    such as calendar dates) use one ordered window.  Large sets are range-partitioned
-    on the order, numbered within each sorted range, and shifted by the sizes of
-    the ranges before them; only one count per range reaches the driver.
+    data is partitioned, so a rerun assigns the same keys.  Members are
+    range-partitioned on the order, numbered within each sorted range, and shifted by
+    the sizes of the ranges before them; only one count per range reaches the
+    driver.  ``bounded`` is for sets that the calendar bounds, which one ordered
+    window numbers.
     """
     order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
-    if bounded or new_members.limit(single_window_max + 1).count() <= single_window_max:
+    if bounded:
         w = Window.orderBy(*order)
         return new_members.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("long"))
 

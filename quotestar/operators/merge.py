@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotestar import schemas
 from quotestar.functions.dates import calendar_attributes
 from quotestar.functions.joins import join_small
-from quotestar.functions.keys import SINGLE_WINDOW_MAX_ROWS, assign_keys
+from quotestar.functions.keys import assign_keys
 
 
 def sector_members(staging: DataFrame, dim_sector: DataFrame) -> DataFrame:
@@ -84,8 +84,7 @@ def keyed_members(members: DataFrame, dim: DataFrame, key_col: str, order_cols:
     n, start = count_and_max_key(members, dim, key_col)
     if n == 0:
         return None, 0
-    return assign_keys(members, key_col, order_cols, start,
-                       bounded=bounded or n <= SINGLE_WINDOW_MAX_ROWS), n
+    return assign_keys(members, key_col, order_cols, start, bounded), n
 
 
 def resolve_fact_keys(staging: DataFrame, dim_date: DataFrame, dim_company: DataFrame) -> DataFrame:
@@ -111,15 +110,15 @@ FIRST_WRITTEN_ORDER = ["load_id", "batch_id", "ticker"] + schemas.MEASURES_STAGE
 def first_written_bars(keyed: DataFrame) -> DataFrame:
     """One row per (date_sk, company_sk) holding all six measures of its first-written staged bar.
 
-    A min over an ordering struct is a hash aggregation with map-side partial
-    aggregation, so repeated deliveries of a hot ticker collapse before the
-    shuffle and no key's rows are ever gathered in one place.
+    A min over an ordering struct is aggregated before the shuffle, so repeated
+    deliveries of a hot ticker collapse there and no key's rows are ever gathered in
+    one place.  The year follows from the date, so it rides along instead of being a key.
     """
     order = []
     for c in FIRST_WRITTEN_ORDER:
         order += _nulls_last(c)
     pick = F.min(F.struct(*order, *[F.col(m).alias(f"m_{m}") for m in schemas.MEASURES_STAGED]))
-    firsts = keyed.groupBy("date_sk", "company_sk", "trade_year").agg(pick.alias("p"))
+    firsts = keyed.groupBy("date_sk", "company_sk").agg(pick.alias("p"), F.max("trade_year").alias("trade_year"))
     return firsts.select(
         "date_sk", "company_sk",
         *[F.col(f"p.m_{m}").alias(m) for m in schemas.MEASURES_STAGED],
@@ -143,15 +142,14 @@ def star_view(fact: DataFrame, dim_date: DataFrame, dim_company: DataFrame,
               dim_sector: DataFrame) -> DataFrame:
     """Each fact with its date attributes, company name and the sector of that company's sector key.
 
-    The dimensions are joined to each other first and broadcast, so the fact is
-    read once and never shuffled.
+    Each dimension is read directly, so its file size bounds its estimate and the
+    planner can broadcast it instead of shuffling the fact.
     """
-    company = join_small(
-        dim_company, dim_sector.select("sector_sk", "sector_name"), "sector_sk", "left"
-    ).select("company_sk", "company_name", "sector_name")
+    company = dim_company.select("company_sk", "company_name", "sector_sk")
+    sector = dim_sector.select("sector_sk", "sector_name")
     dates = dim_date.select("date_sk", "trade_date", F.col("trade_year").alias("d_year"),
                             "trade_quarter", "trade_month", "day_of_week", "is_weekend")
-    joined = join_small(join_small(fact, dates, "date_sk", "inner"), company, "company_sk", "inner")
+    joined = fact.join(dates, "date_sk").join(company, "company_sk").join(sector, "sector_sk", "left")
     return joined.select(
         "trade_date", F.col("d_year").alias("trade_year"), "trade_quarter", "trade_month",
         "day_of_week", "is_weekend", "company_name", "sector_name", *schemas.MEASURES_STAGED,

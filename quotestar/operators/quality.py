@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotestar.functions.dates import parse_trade_date
-from quotestar.functions.joins import small_side
 
 # Rule names in the order they are listed in a row's reasons.
 RULES = [
@@ -50,7 +49,7 @@ def rule_columns(requested_flag: Column) -> dict:
 
 def with_reasons(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Landed rows with ``reasons``: the names of the rules each breaks, in rule order."""
-    requested = small_side(universe.select("ticker").distinct().withColumn("_requested", F.lit(True)))
+    requested = universe.select("ticker").distinct().withColumn("_requested", F.lit(True))
     flagged = bars.join(requested, "ticker", "left")
     rules = rule_columns(F.coalesce(F.col("_requested"), F.lit(False)))
     reasons = F.filter(

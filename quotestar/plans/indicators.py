@@ -216,47 +216,23 @@ def market_breadth(returns: DataFrame, alerts: DataFrame) -> DataFrame:
 def sector_return_correlation(index: DataFrame, min_days: int = 20) -> DataFrame:
     """Per year, the Pearson correlation of every two sectors' daily mean returns.
 
-    The daily series are pivoted to one column per sector, so each pair is one
-    aggregate over the year's dates and no pair of rows is ever generated.
-    The sector names (a short list) set the pivot's columns.
+    Pairs come from the sectors with rows in the year, so two that share no date are
+    reported with no days.  The daily series meet by date.  Null means fewer than ``min_days``
+    shared days or a series that never changes.
     """
-    sectors = sorted(r[0] for r in index.select("sector_name").distinct().collect())
-    if len(sectors) < 2:
-        return index.sparkSession.createDataFrame(
-            [], "trade_year int, sector_a string, sector_b string, n_days bigint, correlation double")
-    col_of = {s: f"s{i}" for i, s in enumerate(sectors)}
-    wide = (
-        index.withColumn("trade_year", F.year("trade_date"))
-        .withColumn("sector_col", F.col("sector_name"))
-        .groupBy("trade_year", "trade_date").pivot("sector_col", sectors).agg(F.first("mean_return"))
-    )
-    wide = wide.select("trade_year", *[F.col(f"`{s}`").alias(col_of[s]) for s in sectors])
-    aggs, pairs = [], []
-    for i, a in enumerate(sectors):
-        aggs.append(F.count(col_of[a]).alias(f"has_{col_of[a]}"))
-        for b in sectors[i + 1:]:
-            ca, cb = F.col(col_of[a]), F.col(col_of[b])
-            both = ca.isNotNull() & cb.isNotNull()
-            tag = f"{col_of[a]}_{col_of[b]}"
-            aggs += [
-                F.count_if(both).alias(f"n_{tag}"),
-                F.corr(ca, cb).alias(f"r_{tag}"),
-                F.var_pop(F.when(both, ca)).alias(f"va_{tag}"),
-                F.var_pop(F.when(both, cb)).alias(f"vb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    yearly = wide.groupBy("trade_year").agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        ok = (F.col(f"n_{tag}") >= min_days) & (F.col(f"va_{tag}") > 0) & (F.col(f"vb_{tag}") > 0)
-        rows.append(F.when(
-            (F.col(f"has_{col_of[a]}") > 0) & (F.col(f"has_{col_of[b]}") > 0),
-            F.struct(F.lit(a).alias("sector_a"), F.lit(b).alias("sector_b"),
-                     F.col(f"n_{tag}").cast("long").alias("n_days"),
-                     F.when(ok, F.col(f"r_{tag}")).alias("correlation")),
-        ))
-    out = yearly.select("trade_year", F.explode(F.filter(F.array(*rows), lambda x: x.isNotNull())).alias("p"))
-    return out.select(F.col("trade_year").cast("int"), "p.sector_a", "p.sector_b", "p.n_days", "p.correlation")
+    daily = index.select(F.year("trade_date").alias("trade_year"), "trade_date", "sector_name", "mean_return")
+    side = lambda df, tag: df.withColumnsRenamed({"sector_name": f"sector_{tag}", "mean_return": f"return_{tag}"})
+    present = daily.select("trade_year", "sector_name").distinct()
+    pairs = side(present, "a").join(side(present, "b"), "trade_year").where("sector_a < sector_b")
+    known = daily.where("mean_return is not null")
+    both = (side(known, "a").join(side(known, "b").drop("trade_year"), "trade_date").where("sector_a < sector_b")
+            .groupBy("trade_year", "sector_a", "sector_b")
+            .agg(F.count("*").alias("n_days"), F.covar_pop("return_a", "return_b").alias("cov"),
+                 F.var_pop("return_a").alias("va"), F.var_pop("return_b").alias("vb")))
+    return pairs.join(both, ["trade_year", "sector_a", "sector_b"], "left").select(
+        "trade_year", "sector_a", "sector_b", F.coalesce("n_days", F.lit(0)).alias("n_days"),
+        F.when((F.col("n_days") >= min_days) & (F.col("va") > 0) & (F.col("vb") > 0),
+               F.col("cov") / F.sqrt(F.col("va") * F.col("vb"))).alias("correlation"))
 
 
 def company_beta(returns: DataFrame, index: DataFrame, min_days: int = 20) -> DataFrame:

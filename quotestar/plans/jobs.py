@@ -9,7 +9,6 @@ star load) is built once per session and folder and reused by the reports.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,12 @@ _BUILT_GUARD = threading.Lock()
 
 
 def _key(spark: SparkSession, folder: str, what: str):
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), what)
+    """Changes with the landed files, so newly landed data is never answered from an older star."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    landed = [f for table in fs.listStatus(path) for f in (fs.listStatus(table.getPath()) if table.isDirectory() else [table])]
+    files = frozenset((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in landed)
+    return (spark.sparkContext.applicationId, folder, files, what)
 
 
 def _cached(spark: SparkSession, folder: str, what: str, build):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.measures import safe_ratio, simple_return
-from quotestar.functions.joins import small_side
 
 
 def _sum_or_null(c: str):
@@ -87,7 +86,7 @@ def company_detail(star: DataFrame, companies: DataFrame, start: dt.date, end: d
     applied, so the first row in range has one.  ``companies`` is a one-column
     frame of company names.
     """
-    chosen = star.join(small_side(companies.select("company_name").distinct()), "company_name", "left_semi")
+    chosen = star.join(companies.select("company_name").distinct(), "company_name", "left_semi")
     w = Window.partitionBy("company_name").orderBy("trade_date")
     with_prev = chosen.withColumn("prev_adj_close", F.lag("adj_close").over(w))
     in_range = with_prev.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") <= F.lit(end)))
