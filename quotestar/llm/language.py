@@ -163,6 +163,6 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """``docs`` without texts that have no letter or no language for at least half of their letters."""
-    found = identify(docs, learn(docs), into="found_language")
-    return (found.where((F.col("found_language.lang_pred") != UNKNOWN) & (F.col("found_language.score") >= least_score))
+    found = identify(docs, learn(docs), into="found language")
+    return (found.where((F.col("found language.lang_pred") != UNKNOWN) & (F.col("found language.score") >= least_score))
             .select(*docs.columns))

@@ -123,8 +123,8 @@ def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float]) -
     total = lambda rate: np.array([x or 0.0 for x in members.agg(
         *[F.sum(F.col("tokens") * rate * F.get("posterior", F.lit(k))) for k in range(len(names))]).first()])
     rate = F.lit(1.0)
-    now = total(rate)
-    if not names or not now.sum():
+    now = total(rate) if names else np.zeros(0)
+    if not now.sum():
         return rate
     want = np.array([targets.get(n, 0.0) for n in names]) * now.sum()
     unit = np.maximum(now, 1e-3 * now.sum())

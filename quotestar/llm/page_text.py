@@ -121,7 +121,7 @@ def _training_page(page: str, seed: int) -> tuple[np.ndarray, np.ndarray] | None
     """Features and labels of a page whose markup states the article.
 
     The purposes around its blocks are varied, as pages name the same parts in many ways: some articles lose their
-    mark, other parts change purpose or hold prose, and some of them move between its paragraphs.
+    mark, other parts change purpose or read like the article, and some of them move between its paragraphs.
     """
     found = [f for _, f in leaf_blocks(page)]
     other = range(1, len(PURPOSES))
@@ -131,7 +131,7 @@ def _training_page(page: str, seed: int) -> tuple[np.ndarray, np.ndarray] | None
     rng = np.random.default_rng(seed)
     x = np.zeros((len(found), len(FEATURES)), bool)
     unmarked, moved = rng.random() < 0.3, rng.random() < 0.3
-    purpose, prose = {}, [FEATURES.index(f) for f in ("heading", "paragraph", "long", "sentence")]
+    purpose = {}
     for i, f in enumerate(found):
         x[i, list(f)] = True
         if label[i]:
@@ -141,7 +141,9 @@ def _training_page(page: str, seed: int) -> tuple[np.ndarray, np.ndarray] | None
             x[i, list(old)] = False
             x[i, purpose.setdefault(old, rng.integers(1, len(PURPOSES)))] = True
             x[i, 0] = moved and not unmarked
-            x[i, prose] |= rng.random(len(prose)) < 0.4
+            if rng.random() < 0.5:
+                x[i, len(PURPOSES):] = False
+                x[i, [f for f in found[rng.choice(np.flatnonzero(label))] if f >= len(PURPOSES)]] = True
     order = np.arange(len(label))
     for part in np.flatnonzero(~label)[rng.random((~label).sum()) < 0.2]:
         order = np.insert(order[order != part], rng.choice(np.flatnonzero(label[order[order != part]])), part)

@@ -196,8 +196,8 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", k
             out.append((kept, len(raw), len(raw) - len(kept), spans))
         return pd.DataFrame(out, columns=["bytes", "n_bytes", "n_removed", "n_spans"])
 
-    keyed = docs.withColumn("row", F.xxhash64(key, text)).join(passages, "row", "left")
-    return keyed.withColumn(into, run.asNondeterministic()(text, "ranges")).drop("row", "ranges")
+    keyed = docs.withColumn("text row", F.xxhash64(key, text)).join(passages.toDF("text row", "text ranges"), "text row", "left")
+    return keyed.withColumn(into, run.asNondeterministic()(text, "text ranges")).drop("text row", "text ranges")
 
 
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
