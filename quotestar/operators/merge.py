@@ -102,6 +102,11 @@ def _nulls_last(c: str) -> list:
     return [F.col(c).isNull(), F.col(c)]
 
 
+def measures_order() -> list:
+    """Sort fields that choose among bars of one delivery: the six measures, ascending with nulls last."""
+    return [field for m in schemas.MEASURES_STAGED for field in _nulls_last(m)]
+
+
 # The order that picks the first-written bar of a (date, company): lowest load,
 # then batch, ticker and the six measures, each ascending with nulls last.
 FIRST_WRITTEN_ORDER = ["load_id", "batch_id", "ticker"] + schemas.MEASURES_STAGED
@@ -113,6 +118,7 @@ def first_written_bars(keyed: DataFrame) -> DataFrame:
     A min over an ordering struct is aggregated before the shuffle, so repeated
     deliveries of a hot ticker collapse there and no key's rows are ever gathered in
     one place.  The year follows from the date, so it rides along instead of being a key.
+    ``ticker`` tells which share class the bar came from.
     """
     order = []
     for c in FIRST_WRITTEN_ORDER:
@@ -122,7 +128,7 @@ def first_written_bars(keyed: DataFrame) -> DataFrame:
     return firsts.select(
         "date_sk", "company_sk",
         *[F.col(f"p.m_{m}").alias(m) for m in schemas.MEASURES_STAGED],
-        F.col("trade_year").cast("int").alias("trade_year"),
+        F.col("trade_year").cast("int").alias("trade_year"), F.col("p.ticker").alias("ticker"),
     )
 
 

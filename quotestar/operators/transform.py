@@ -58,6 +58,16 @@ def enrich(rows: DataFrame, names: DataFrame, sectors: DataFrame) -> DataFrame:
     return join_small(rows, resolve_lookups(names, sectors), "ticker", "left")
 
 
+def requested_members(universe: DataFrame, names: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Each requested ticker once, with its company name and sector."""
+    return enrich(requested_tickers(universe), names, sectors)
+
+
+def transform_with_members(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """``transform_bars`` with lookups resolved beforehand by ``requested_members``, in a single join."""
+    return join_small(clean_landed(bars), members, "ticker").select(*schemas.STAGED_COLUMNS)
+
+
 def transform_bars(bars: DataFrame, universe: DataFrame, names: DataFrame,
                    sectors: DataFrame, drop_empty: bool = False, requested_only: bool = False) -> DataFrame:
     """Staging rows from landed long bars.

@@ -17,7 +17,7 @@ from quotestar import schemas
 from quotestar.functions.dates import parse_trade_date
 from quotestar.functions.joins import join_small
 from quotestar.functions.measures import all_measures_null
-from quotestar.operators import quality
+from quotestar.operators import merge, quality
 from quotestar.operators.transform import requested_tickers, resolve_lookups
 from quotestar.sources.warehouse import Warehouse
 
@@ -351,3 +351,56 @@ SELECT t.batch_id, t.ticker, t.rows_estimate, b.batch_rows
 FROM t JOIN b ON t.batch_id = b.batch_id
 WHERE t.rows_estimate >= 0.05 * b.batch_rows
 """
+
+
+def ticker_rename_history(names: DataFrame) -> DataFrame:
+    """Per ticker, the company names its entries gave it in entry order, repeats in a row listed once."""
+    entries = Window.partitionBy("ticker").orderBy("entry_pos")
+    changes = names.withColumn("before", F.lag("company_name").over(entries)) \
+        .where(~F.col("company_name").eqNullSafe(F.col("before")))
+    listed = F.array_sort(F.collect_list(F.struct("entry_pos", "company_name")))
+    return changes.groupBy("ticker").agg(listed.getField("company_name").alias("company_names")).select(
+        "ticker", "company_names", (F.size("company_names") - 1).cast("long").alias("renames"),
+        F.element_at("company_names", -1).alias("current_name"),
+    )
+
+
+def adjusted_close_drift(staging: DataFrame, fact: DataFrame, dim_date: DataFrame, dim_company: DataFrame) -> DataFrame:
+    """Per fact, how far the latest delivered adjusted close of its ticker moved from the one it kept.
+
+    Both sides are reduced to one row per bar before they are joined, so a
+    ticker that is sent again and again costs no more there than any other.
+    """
+    sources = merge.first_written_bars(merge.resolve_fact_keys(staging, dim_date, dim_company))
+    delivered = staging.where(F.col("adj_close").isNotNull() & F.col("trade_date").isNotNull())
+    newest_first = F.struct(F.col("batch_id").isNull(), -F.col("batch_id"), *merge.measures_order())
+    latest = delivered.groupBy("ticker", "trade_date").agg(
+        F.min_by(F.struct("adj_close", "batch_id"), newest_first).alias("latest"))
+    kept = (
+        fact.select("date_sk", "company_sk", F.col("adj_close").alias("kept_adj_close"))
+        .join(sources.select("date_sk", "company_sk", "ticker"), ["date_sk", "company_sk"], "left")
+        .join(dim_date.select("date_sk", "trade_date"), "date_sk")
+        .join(dim_company.select("company_sk", "company_name"), "company_sk")
+    )
+    moved = F.try_divide(F.col("latest.adj_close"), F.col("kept_adj_close")) - 1
+    return kept.join(latest, ["ticker", "trade_date"], "left").select(
+        "company_name", "trade_date", "ticker", "kept_adj_close", F.col("latest.adj_close").alias("latest_adj_close"),
+        F.col("latest.batch_id").alias("latest_batch_id"), moved.alias("drift"),
+    )
+
+
+def bar_version_history(transformed: DataFrame) -> DataFrame:
+    """Every version of each bar with the batches between which it was current.
+
+    Repeats within a batch are combined before the shuffle; the windows then hold
+    one row per batch that delivered the bar.
+    """
+    bar = F.struct(*schemas.MEASURES_STAGED)
+    sent = transformed.where(F.col("trade_date").isNotNull()).groupBy("ticker", "trade_date", "batch_id").agg(
+        F.min_by(bar, F.struct(*merge.measures_order())).alias("bar"))
+    in_order = Window.partitionBy("ticker", "trade_date").orderBy("batch_id")
+    versions = sent.withColumn("before", F.lag("bar").over(in_order)).where(~F.col("bar").eqNullSafe(F.col("before")))
+    return versions.select(
+        "ticker", "trade_date", F.row_number().over(in_order).cast("long").alias("version_no"), "bar.*",
+        F.col("batch_id").alias("from_batch_id"), F.lead("batch_id").over(in_order).alias("until_batch_id"),
+    )

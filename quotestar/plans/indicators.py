@@ -279,3 +279,30 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFr
     agg = rows.groupBy("sector_name", "trade_year").agg(F.count(F.lit(1)).alias("n_returns"), q.alias("q"))
     return agg.select("sector_name", "trade_year", "n_returns",
                       F.col("q")[0].alias("p01"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p99"))
+
+
+def momentum_portfolios(rows: DataFrame, groups: int = 5) -> DataFrame:
+    """Monthly returns of companies grouped by their rise over the year before, with each group's growth.
+
+    A group is chosen by the change from twelve months to one month before,
+    and earns the change over the month itself.
+    """
+    month = F.trunc("trade_date", "month")
+    values = rows.where(F.col("adj_close") > 0).groupBy("company_name", month.alias("period_start")).agg(
+        F.max_by("adj_close", "trade_date").alias("value"))
+
+    def earlier(months: int, name: str) -> DataFrame:
+        return values.select("company_name", F.add_months("period_start", months).alias("period_start"),
+                             F.col("value").alias(name))
+
+    on = ["company_name", "period_start"]
+    held = values.join(earlier(1, "last_month"), on).join(earlier(12, "last_year"), on).select(
+        *on, (F.col("last_month") / F.col("last_year") - 1).alias("signal"),
+        (F.col("value") / F.col("last_month") - 1).alias("result"))
+    in_month = Window.partitionBy("period_start")
+    grouped = held.withColumn("taking_part", F.count(F.lit(1)).over(in_month)).where(F.col("taking_part") >= groups) \
+        .withColumn("group_no", F.ntile(groups).over(in_month.orderBy("signal", "company_name")))
+    so_far = Window.partitionBy("group_no").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    return grouped.groupBy("period_start", "group_no").agg(
+        F.count(F.lit(1)).alias("companies"), F.mean("result").alias("mean_return"),
+    ).withColumn("growth", F.product(1 + F.col("mean_return")).over(so_far))

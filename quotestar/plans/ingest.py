@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quotestar import schemas
 from quotestar.functions.dates import date_text_lower_bound, date_text_upper_bound, parse_trade_date
 from quotestar.functions.measures import all_measures_null
-from quotestar.operators.transform import keep_requested, transform_bars, transform_wide_bars
+from quotestar.operators.transform import (keep_requested, requested_members, transform_bars, transform_wide_bars,
+                                           transform_with_members)
 from quotestar.sources.landed import MarketInputs
 from quotestar.sources.warehouse import Warehouse
 
@@ -58,8 +59,8 @@ def visible_bars(bars: DataFrame, run_time: dt.datetime | None) -> DataFrame:
     return bars.where(F.col("received_at") <= F.lit(run_time))
 
 
-def scan_bars(bars: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Landed rows of the given tickers whose parsed date d satisfies start <= d < end.
+def bars_between(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Landed rows whose parsed date d satisfies start <= d < end.
 
     The bounds are also applied to the raw date text, a condition every row in
     range meets, so the file scan can skip row groups; the exact test on the
@@ -67,8 +68,12 @@ def scan_bars(bars: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date)
     """
     pruned = bars.where(date_text_lower_bound("bar_date", start) & date_text_upper_bound("bar_date", end))
     d = parse_trade_date("bar_date")
-    in_range = pruned.where((d >= F.lit(start)) & (d < F.lit(end)))
-    return keep_requested(in_range, tickers)
+    return pruned.where((d >= F.lit(start)) & (d < F.lit(end)))
+
+
+def scan_bars(bars: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Landed rows of the given tickers dated in [start, end)."""
+    return keep_requested(bars_between(bars, start, end), tickers)
 
 
 def extract_increment(inputs: MarketInputs, staging: DataFrame, as_of: dt.date,
@@ -134,6 +139,50 @@ def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = Non
     return IngestResult(start, end, load_id if written else None, written, left_out, unparsed)
 
 
+class SuccessiveIngests:
+    """Daily ingests one after another by one writer, each equal to ``ingest_bars``.
+
+    The lookups are resolved once.  The mark and the load number come from the
+    previous write instead of another pass over staging, and a run for which no
+    newer date has landed reads nothing.  Call ``finish`` after the last run: it
+    sets rows with unparseable dates apart.
+    """
+
+    def __init__(self, wh: Warehouse, inputs: MarketInputs, default_start: dt.date = DEFAULT_START):
+        wh.refuse_stream_fed()
+        self.wh, self.inputs = wh, inputs
+        marks = wh.read_staging().agg(F.max("trade_date"), F.max("load_id")).first()
+        self.mark = marks[0] or default_start - dt.timedelta(days=1)
+        self.load_id = int(marks[1] or 0)
+        self.run_time: dt.datetime | None = None
+        self.members = requested_members(inputs.universe, inputs.names, inputs.sectors).checkpoint()
+        # One row per landing time: the latest date that a requested ticker's bars had in it.
+        landed = keep_requested(inputs.bars, inputs.universe).groupBy(F.unix_micros("received_at"))
+        self.landings = landed.agg(F.max(parse_trade_date("bar_date"))).collect()
+
+    def run(self, as_of: dt.date, run_time: dt.datetime) -> IngestResult:
+        """Stage what had landed by ``run_time`` (with time zone), dated after the mark and before ``as_of``."""
+        self.run_time = run_time
+        start = self.mark + dt.timedelta(days=1)
+        now = int(run_time.timestamp()) * 1_000_000 + run_time.microsecond
+        newer = any(at <= now and day is not None and day >= start for at, day in self.landings)
+        if start >= as_of or not newer:
+            return IngestResult(start, as_of, None, 0)
+        fetched = bars_between(visible_bars(self.inputs.bars, run_time), start, as_of)
+        latest = Observation("latest")
+        rows = transform_with_members(fetched, self.members).observe(latest, F.max("trade_date").alias("day"))
+        written = _stage(self.wh, rows, self.load_id + 1)
+        if not written:
+            return IngestResult(start, as_of, None, 0)
+        self.load_id += 1
+        self.mark = latest.get["day"]
+        return IngestResult(start, as_of, self.load_id, written)
+
+    def finish(self) -> int:
+        """Set the rows with unparseable dates that the runs saw apart for review."""
+        return _keep_unparsed(self.wh, self.inputs, self.run_time, self.load_id) if self.run_time else 0
+
+
 def backfill_tickers(wh: Warehouse, inputs: MarketInputs, tickers: DataFrame,
                      start: dt.date, as_of: dt.date,
                      run_time: dt.datetime | None = None) -> IngestResult:

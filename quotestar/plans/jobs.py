@@ -450,6 +450,26 @@ def frequent_landed_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return audits.frequent_landed_tickers(inputs(spark, folder).bars)
 
 
+def ticker_rename_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company name each ticker has had, in entry order."""
+    return audits.ticker_rename_history(inputs(spark, folder).names)
+
+
+def adjusted_close_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact, how far the latest delivered adjusted close moved from the one it kept."""
+    wh = default_star(spark, folder)
+    return audits.adjusted_close_drift(wh.read_staging(), *(wh.read_star(t) for t in
+                                                            ("fact_prices", "dim_date", "dim_company")))
+
+
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bar and the batches between which it was current, kept as a table."""
+    wh = fresh_warehouse(spark, "versions")
+    versions = audits.bar_version_history(transform_bars(spark, folder))
+    wh.write_table("bar_versions", versions, mode="overwrite")
+    return wh.read_table("bar_versions", versions.schema)
+
+
 # ---- analytics --------------------------------------------------------------
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,6 +549,16 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.approx_return_quantiles(daily_returns(spark, folder))
 
 
+def momentum_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly returns of five groups of companies ordered by their rise over the year before."""
+    return indicators.momentum_portfolios(star_rows(spark, folder))
+
+
+def volume_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume by year, quarter and month for the market, its sectors and their companies."""
+    return reports.volume_drilldown(star_rows(spark, folder))
+
+
 # ---- publishing -------------------------------------------------------------
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,3 +120,30 @@ def price_history(star: DataFrame, grain: str = "month") -> DataFrame:
         "volume", "bars", "prev_close",
         simple_return(F.col("close_price"), F.col("prev_close")).alias("period_return"),
     )
+
+
+def volume_drilldown(rows: DataFrame) -> DataFrame:
+    """Volume of the market, its sectors and their companies by year, quarter and month, with share and rank.
+
+    Bars are summed per company and month first; everything coarser adds up those sums.
+    """
+    monthly = rows.groupBy("sector_name", "company_name", F.trunc("trade_date", "month").alias("month")).agg(
+        F.sum(F.coalesce("volume", F.lit(0))).alias("volume"))
+    periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("month", g).alias("period_start"))
+                                 for g in ("year", "quarter", "month")]))
+    by_period = monthly.select("sector_name", "company_name", "volume", "month", periods)
+
+    def level(name: str, member, parent) -> DataFrame:
+        return by_period.groupBy("grain", "period_start", F.lit(name).alias("level"), member.alias("member"),
+                                 parent.alias("parent")).agg(F.sum("volume").alias("volume"))
+
+    members = level("market", F.lit("all"), F.lit(None).cast("string")) \
+        .unionByName(level("sector", F.col("sector_name"), F.lit("all"))) \
+        .unionByName(level("company", F.col("company_name"), F.col("sector_name")))
+    siblings = Window.partitionBy("grain", "period_start", "level", "parent")
+    share = F.try_divide(F.col("volume"), F.sum("volume").over(siblings))
+    return members.select(
+        "grain", "period_start", "level", "member", "volume",
+        F.when(F.col("level") == "market", F.lit(1.0)).otherwise(share).alias("share"),
+        F.row_number().over(siblings.orderBy(F.desc("volume"), "member")).cast("long").alias("volume_rank"),
+    )

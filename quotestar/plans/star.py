@@ -11,6 +11,7 @@ nothing else, trading completeness for speed.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,13 +75,13 @@ def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None =
     """Add one fact per unseen (date, company), measures from its first-written staged bar.
 
     ``years`` limits the existing fact read to those partitions, when the
-    caller knows the candidates' years.
+    caller knows the candidates' years; with none, no candidate can be there yet.
     """
     dim_date = wh.read_star("dim_date", generation)
     dim_company = wh.read_star("dim_company", generation)
     fact = wh.read_star("fact_prices", generation)
     if years is not None:
-        fact = fact.where(F.col("trade_year").isin(years))
+        fact = fact.where(F.col("trade_year").isin(years) if years else F.lit(False))
     return wh.append_star("fact_prices", merge.new_facts(staging, dim_date, dim_company, fact), generation)
 
 
@@ -194,6 +195,99 @@ def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list |
     return counts
 
 
+class SuccessiveLoads:
+    """Star loads of one staging load after another by one writer, each equal to ``load_star`` at its time.
+
+    Use it as a context manager: it holds the star lock throughout.  One pass
+    over a load finds which dimensions gain members, so only those are written,
+    and greatest keys are carried forward instead of reread.  ``done`` records
+    how far the loads came; after a stop before it, the next run reads the
+    unrecorded loads again and inserts what is missing.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+
+    def __enter__(self) -> SuccessiveLoads:
+        self._lock = self.wh.star_lock()
+        self._lock.__enter__()
+        try:
+            self.last, self.company_mark, _ = _ledger(self.wh)
+            tops = [self.wh.read_star(t).agg(F.max(k)).first()[0] for t, k in
+                    (("dim_company", "company_sk"), ("dim_date", "date_sk"))]
+            self.top_company, self.top_date = (int(k or 0) for k in tops)
+        except BaseException:
+            self._lock.__exit__(None, None, None)
+            raise
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self._lock.__exit__(None, None, None)
+
+    def _survey(self, fresh: DataFrame):
+        """What a load brings: rows with unknown sectors or companies, dates by whether they are known, months.
+
+        Dates and months are bounded by the calendar, so they fit on the driver.
+        """
+        def known(table, column, name):
+            return self.wh.read_star(table).select(F.col(column).alias(name), F.lit(True).alias(f"has_{name}"))
+
+        rows = fresh.select("sector", "company_name", "trade_date").distinct() \
+            .join(known("dim_sector", "sector_name", "sector"), "sector", "left") \
+            .join(known("dim_company", "company_name", "company_name"), "company_name", "left") \
+            .join(known("dim_date", "trade_date", "trade_date"), "trade_date", "left")
+        return rows.agg(
+            F.count_if(F.col("sector").isNotNull() & F.col("has_sector").isNull()).alias("sectors"),
+            F.count_if(F.col("company_name").isNotNull() & F.col("sector").isNotNull()
+                       & F.col("has_company_name").isNull()).alias("companies"),
+            F.collect_set(F.when(F.col("has_trade_date").isNull(), F.col("trade_date"))).alias("new_dates"),
+            F.count("has_trade_date").alias("known_dates"),
+            F.collect_set(F.trunc("trade_date", "month")).alias("months"),
+        ).first()
+
+    def _add_dates(self, dates: list) -> int:
+        """Add dates that the dimension lacks, numbered in date order."""
+        keys = range(self.top_date + 1, self.top_date + len(dates) + 1)
+        rows = self.wh.spark.createDataFrame(pa.table({"date_sk": pa.array(keys, pa.int64()),
+                                                       "trade_date": pa.array(sorted(dates), pa.date32())}))
+        self.top_date += len(dates)
+        return self.wh.append_star("dim_date", merge.with_date_attributes(rows))
+
+    def load(self, load_id: int) -> tuple[dict, list]:
+        """Carry one staging load into the star; rows inserted per table and the months it touched."""
+        wh, counts = self.wh, dict.fromkeys(STAR_STEPS, 0)
+        fresh = wh.read_load(load_id)
+        brings = self._survey(fresh)
+        if brings["sectors"]:
+            counts["dim_sector"] = load_dim_sector(wh, fresh)
+        if brings["companies"]:
+            counts["dim_company"] = load_dim_company(wh, fresh)
+            self.top_company += counts["dim_company"]
+        if brings["new_dates"]:
+            counts["dim_date"] = self._add_dates(brings["new_dates"])
+        months, candidates = set(brings["months"]), fresh
+        # No fact can have a date that was unknown until now, so such a load needs no look at the existing facts.
+        only_new_dates = not brings["known_dates"]
+        if self.top_company > self.company_mark and self.last:  # rows staged before their company had a sector
+            joined = wh.read_star("dim_company").where(F.col("company_sk") > F.lit(self.company_mark))
+            older = wh.read_staging().where((F.col("load_id") <= F.lit(self.last)) & (F.col("load_id") != F.lit(load_id)))
+            history = older.join(joined.select("company_name"), "company_name", "left_semi")
+            earlier = {r[0] for r in history.where(F.col("trade_date").isNotNull())
+                       .select(F.trunc("trade_date", "month")).distinct().collect()}
+            if earlier:
+                months, candidates, only_new_dates = months | earlier, fresh.unionByName(history), False
+        if months:
+            years = [] if only_new_dates else sorted({m.year for m in months})
+            counts["fact_prices"] = load_fact_prices(wh, candidates, years=years)
+        self.last = max(self.last, load_id)
+        self.company_mark = self.top_company
+        return counts, sorted(months)
+
+    def done(self) -> None:
+        """Record that the loads so far are fully in the star, with all that is kept beside it."""
+        _record(self.wh, self.last, self.company_mark)
+
+
 def load_star_incremental(wh: Warehouse) -> dict:
     """Star load over staging loads newer than the last one loaded, matched against the whole star.
 

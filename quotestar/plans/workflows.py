@@ -64,35 +64,28 @@ def catch_up_runs(wh: Warehouse, inputs: MarketInputs, first: dt.date, last: dt.
     """One ingest and star load per calendar day from ``first`` to ``last``, each seeing what had landed.
 
     A day's ingest depends only on staging, so it runs while the previous
-    day's star load, which stops at that day's load, is still writing; star
-    loads themselves run one after another in day order.  Returns
-    (run_date, staged_rows, facts_inserted) per day.
+    day's star load is still writing; star loads themselves run one after
+    another in day order.  Returns (run_date, staged_rows, facts_inserted) per day.
     """
-    days = []
-    day = first
-    while day <= last:
-        days.append(day)
-        day += dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
     out = []
-    with ThreadPoolExecutor(max_workers=1) as star_worker:
+    ingests = ingest.SuccessiveIngests(wh, inputs)
+    with star.SuccessiveLoads(wh) as loads, ThreadPoolExecutor(max_workers=1) as star_worker:
         pending = None
         for day in days:
-            result = ingest.ingest_bars(wh, inputs, day, run_time_of(day))
-            upto = result.load_id if result.load_id is not None else None
+            result = ingests.run(day, run_time_of(day))
+            if result.load_id is None:
+                out.append((day, 0, None))
+                continue
             if pending is not None:
-                out.append(pending[0]())
-            loader = star_worker.submit(star.load_star_new_loads, wh, upto) if upto is not None else None
-            pending = (_collect(day, result.rows_written, loader),)
+                pending.result()
+            pending = star_worker.submit(loads.load, result.load_id)
+            out.append((day, int(result.rows_written), pending))
         if pending is not None:
-            out.append(pending[0]())
-    return out
-
-
-def _collect(day: dt.date, staged: int, loader):
-    def finish():
-        facts = loader.result()["fact_prices"] if loader is not None else 0
-        return (day, int(staged), int(facts))
-    return finish
+            pending.result()
+            loads.done()
+    ingests.finish()
+    return [(day, staged, load.result()[0]["fact_prices"] if load else 0) for day, staged, load in out]
 
 
 def rebuild_star(wh: Warehouse) -> dict:

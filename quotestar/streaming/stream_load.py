@@ -42,9 +42,10 @@ def _run(stream: DataFrame, handler, checkpoint: str):
 class StarLoader:
     """foreachBatch handler: stage each landed batch as load ``batch_id``, then load the star.
 
-    The star load covers the micro-batch's loads in batch order in one pass,
-    giving the same star as loading after each batch in turn.  A landed batch may arrive over
-    several micro-batches: each stages its own part, which a replay replaces.
+    The micro-batch is staged in one write; then the star is loaded once for every
+    landed batch in it, in batch order, and ``on_loaded`` is called with the batch and the
+    months it touched.  A landed batch may arrive over several micro-batches: each
+    stages its own part, which a replay replaces.
     """
 
     def __init__(self, wh: Warehouse, universe: DataFrame, names: DataFrame, sectors: DataFrame,
@@ -60,11 +61,13 @@ class StarLoader:
         rows = transform_bars(df, self.universe, self.names, self.sectors)
         self.wh.mark_stream_fed()
         self.wh.write_loads(rows.withColumn("load_id", F.col("batch_id")), part=epoch_id)
-        touched: list = []
-        star.load_star_new_loads(self.wh, upto=ids[-1], touched=touched, again=ids)
-        if self.on_loaded is not None:
-            self.on_loaded(ids, touched)
-        self.batches_seen.extend(ids)
+        with star.SuccessiveLoads(self.wh) as loads:
+            for batch_id in ids:
+                _, months = loads.load(batch_id)
+                if self.on_loaded is not None:
+                    self.on_loaded(batch_id, months)
+                self.batches_seen.append(batch_id)
+            loads.done()
 
 
 def stream_load_bars(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
@@ -85,7 +88,7 @@ class OverviewMaintainer:
     def __init__(self, wh: Warehouse, table: str = "pages/market_overview_live"):
         self.wh, self.table = wh, table
 
-    def __call__(self, batch_ids: list, months: list) -> None:
+    def __call__(self, batch_id: int, months: list) -> None:
         if not months:
             return
         years = sorted({m.year for m in months})
