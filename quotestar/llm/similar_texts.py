@@ -27,7 +27,8 @@ WORDS = 5
 KEYS = 32
 SPARE_KEYS = 8
 #: A hash that more texts have is common, as in a passage that many quote.  Texts with few common hashes are searched
-#: by their others alone, of which they share some with every text they link to.
+#: by their others alone, of which they share some with every text they link to.  In a short text few are less than
+#: three quarters of its hashes, since a link may rest on that many.
 COMMON = 500
 #: Hash groups that shingles are counted in, and vectors under one leaf of the tree.
 GROUPS = 128
@@ -160,11 +161,13 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")), "distinct-sets")
 
     # Where texts meet: the hashes that several of them are searched under.
-    under = distinct.select("same", "id", F.explode("keys").alias("key"))
+    under = distinct.select("same", "id", "n", F.explode("keys").alias("key"))
     shared = under.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("least")).where("texts > 1")
-    met = under.join(shared, "key").select("same", "id", "key", "least", (F.col("texts") > COMMON).alias("common"))
-    crowded = met.where("common").groupBy("same").count().where(F.col("count") > SPARE_KEYS).select("same", F.lit(True).alias("crowded"))
-    met = stored(met.join(crowded, "same", "left").where("not common or crowded").drop("common", "crowded"), "meetings")
+    met = under.join(shared, "key").select("same", "id", "n", "key", "least", (F.col("texts") > COMMON).alias("common"))
+    crowded = (met.where("common").groupBy("same", "n").count()
+               .where((F.col("count") > SPARE_KEYS) | (4 * F.col("count") >= 3 * F.col("n")))
+               .select("same", F.lit(True).alias("crowded")))
+    met = stored(met.join(crowded, "same", "left").where("not common or crowded").drop("n", "common", "crowded"), "meetings")
 
     # Most links: every text against the least text it meets most often.
     sets = described.select("same", "n", "counts", "shingles").dropDuplicates(["same"])

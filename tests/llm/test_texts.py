@@ -153,6 +153,18 @@ def test_similar_texts_form_the_components_of_all_pairs(documents, monkeypatch):
     assert similar_texts.link_texts(docs.limit(0)).count() == 0
 
 
+def test_short_texts_of_common_shingles_still_link(documents, monkeypatch):
+    monkeypatch.setattr(similar_texts, "COMMON", 20)
+    notice = "all rights are reserved by us".split()
+    rows = [(i, " ".join(notice + [f"a{i}", f"b{i}", f"c{i}"])) for i in range(100, 140)]
+    rows += [(1, " ".join(notice + ["a100", "b100"])), (2, " ".join(notice)), (3, " ".join(notice[:5] + ["x"]))]
+    docs = documents([(i, t, "en", "s") for i, t in rows])
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts.link_texts(docs).collect()}
+    assert got == {i: 1 if i == 100 else i for i, _ in rows}
+    quoted = documents([(i, " ".join(f"w{w}" for w in range(8 + i % 2)) + f" u{i}" * (i > 1), "en", "s") for i in range(60)])
+    assert {r["component_id"] for r in similar_texts.link_texts(quoted).where("doc_id < 2").collect()} == {0}
+
+
 def test_repeated_passages_are_those_of_all_byte_strings(documents, monkeypatch):
     rng = random.Random(6)
     passages = [_words(rng, n, 10**6) for n in (45, 60, 90, 200)]
