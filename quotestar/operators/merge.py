@@ -79,8 +79,10 @@ def keyed_members(members: DataFrame, dim: DataFrame, key_col: str, order_cols:
                   bounded: bool = False) -> tuple[DataFrame | None, int]:
     """New members numbered after the dimension's greatest key, or None when there are none.
 
-    Returns the keyed frame and the number of new members.
+    Returns the keyed frame and the number of new members.  The members are
+    checkpointed first, so staging is read once for counting, numbering and writing them.
     """
+    members = members.checkpoint()
     n, start = count_and_max_key(members, dim, key_col)
     if n == 0:
         return None, 0

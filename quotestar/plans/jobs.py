@@ -94,9 +94,8 @@ def volume_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars of the Financials companies from 2024-01-01 to 2026-12-31 with adjusted returns."""
-    rows = star_rows(spark, folder)
-    chosen = reports.companies_in_sector(rows, "Financials")
-    return reports.company_detail(rows, chosen, dt.date(2024, 1, 1), dt.date(2026, 12, 31))
+    rows = star_rows(spark, folder).where(F.col("sector_name") == "Financials")
+    return reports.company_detail(rows, dt.date(2024, 1, 1), dt.date(2026, 12, 31))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,60 +35,61 @@ def market_overview(star: DataFrame, grain: str = "month") -> DataFrame:
 def stock_details(star: DataFrame, as_of: dt.date) -> DataFrame:
     """Per company: the latest bar up to ``as_of``, the change from the previous close, the 52-week range.
 
-    Each row's 52-week range is a window over the 365 days ending at it; the
-    latest row per company is then kept, so the work is partitioned by company.
+    The range covers the 365 days ending at the latest bar.  One aggregation finds each company's
+    last date and a second one the rest, so the history is combined before it is shuffled and never sorted.
     """
     rows = star.where(F.col("trade_date") <= F.lit(as_of))
-    by_company = Window.partitionBy("company_name").orderBy("trade_date")
-    year = by_company.orderBy(F.unix_date("trade_date")).rangeBetween(-364, 0)
-    enriched = rows.select(
-        "company_name", "sector_name", "trade_date", "close_price",
-        F.lag("close_price").over(by_company).alias("prev_close"),
-        F.max("high_price").over(year).alias("high_52w"),
-        F.min("low_price").over(year).alias("low_52w"),
-        F.row_number().over(by_company.orderBy(F.col("trade_date").desc())).alias("_latest"),
+    last = rows.groupBy("company_name").agg(F.max("trade_date").alias("last_date"))
+    day, year_start = F.col("trade_date"), F.date_sub("last_date", 364)
+    found = rows.join(last, "company_name").groupBy("company_name", "last_date").agg(
+        F.max_by("sector_name", day).alias("sector_name"),
+        F.max_by("close_price", day).alias("close_price"),
+        F.max_by("close_price", F.when(day < F.col("last_date"), day)).alias("prev_close"),
+        F.max(F.when(day >= year_start, F.col("high_price"))).alias("high_52w"),
+        F.min(F.when(day >= year_start, F.col("low_price"))).alias("low_52w"),
     )
-    latest = enriched.where(F.col("_latest") == 1)
     change = F.col("close_price") - F.col("prev_close")
-    return latest.select(
-        "company_name", "sector_name", F.col("trade_date").alias("last_date"), "close_price",
-        "prev_close", change.alias("change"), safe_ratio(change, F.col("prev_close")).alias("pct_change"),
-        "high_52w", "low_52w",
+    return found.select(
+        "company_name", "sector_name", "last_date", "close_price", "prev_close", change.alias("change"),
+        safe_ratio(change, F.col("prev_close")).alias("pct_change"), "high_52w", "low_52w",
     )
 
 
-def volume_analysis(star: DataFrame, k: int = 5) -> DataFrame:
-    """Per sector and year: the top ``k`` companies by volume and their share of the sector's volume.
+#: Columns that name a period of each grain.
+PERIODS = {"year": ["trade_year"], "quarter": ["trade_year", "trade_quarter"], "month": ["trade_year", "trade_month"]}
+
+
+def volume_analysis(star: DataFrame, k: int = 5, grain: str = "year") -> DataFrame:
+    """Per sector and year, quarter or month: the top ``k`` companies by volume and their share of the sector's volume.
 
     Ties go to the lower company name.  Volumes are summed per company first;
-    the ranking window then sees one row per company and year.
+    the ranking window then sees one row per company and period.
     """
-    per_company = star.groupBy("sector_name", "trade_year", "company_name").agg(
+    group = ["sector_name", *PERIODS[grain]]
+    per_company = star.groupBy(*group, "company_name").agg(
         F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("company_volume")
     )
-    sector = Window.partitionBy("sector_name", "trade_year")
+    sector = Window.partitionBy(*group)
     ranked = per_company.select(
         "*",
         F.sum("company_volume").over(sector).cast("long").alias("sector_volume"),
         F.row_number().over(sector.orderBy(F.col("company_volume").desc(), "company_name")).alias("volume_rank"),
     ).where(F.col("volume_rank") <= k)
     return ranked.select(
-        "sector_name", "trade_year", F.col("volume_rank").cast("int"), "company_name",
+        *group, F.col("volume_rank").cast("int"), "company_name",
         "company_volume", "sector_volume",
         safe_ratio(F.col("company_volume").cast("double"), F.col("sector_volume").cast("double")).alias("volume_share"),
     )
 
 
-def company_detail(star: DataFrame, companies: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Daily bars of chosen companies from ``start`` to ``end`` inclusive, with the adjusted return.
+def company_detail(star: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily bars from ``start`` to ``end`` inclusive, with the adjusted return.
 
-    The previous adjusted close is taken over all dates before the range is
-    applied, so the first row in range has one.  ``companies`` is a one-column
-    frame of company names.
+    ``star`` holds the rows of the chosen companies or sector over all dates: the previous adjusted
+    close is taken before the range is applied, so the first row in range has one.
     """
-    chosen = star.join(companies.select("company_name").distinct(), "company_name", "left_semi")
     w = Window.partitionBy("company_name").orderBy("trade_date")
-    with_prev = chosen.withColumn("prev_adj_close", F.lag("adj_close").over(w))
+    with_prev = star.withColumn("prev_adj_close", F.lag("adj_close").over(w))
     in_range = with_prev.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") <= F.lit(end)))
     return in_range.select(
         "company_name", "trade_date", "sector_name", "trade_year", "trade_quarter", "trade_month",
@@ -98,10 +99,6 @@ def company_detail(star: DataFrame, companies: DataFrame, start: dt.date, end: d
     )
 
 
-def companies_in_sector(star: DataFrame, sector_name: str) -> DataFrame:
-    return star.where(F.col("sector_name") == F.lit(sector_name)).select("company_name").distinct()
-
-
 def price_history(star: DataFrame, grain: str = "month") -> DataFrame:
     """Bars rolled up per company and period, with the return on the previous period that has bars."""
     period = F.trunc("trade_date", grain).alias("period_start")

@@ -124,12 +124,12 @@ PAGE_TABLES = ("market_overview", "stock_details", "volume_analysis", "company_d
 
 def dashboard_pages(rows: DataFrame) -> dict:
     """The five page reports over star rows, each with its standard parameters."""
-    financials = reports.companies_in_sector(rows, "Financials")
+    financials = rows.where(F.col("sector_name") == "Financials")
     return {
         "market_overview": reports.market_overview(rows),
         "stock_details": reports.stock_details(rows, dt.date(2026, 12, 31)),
         "volume_analysis": reports.volume_analysis(rows, 5),
-        "company_detail": reports.company_detail(rows, financials, dt.date(2024, 1, 1), dt.date(2026, 12, 31)),
+        "company_detail": reports.company_detail(financials, dt.date(2024, 1, 1), dt.date(2026, 12, 31)),
         "price_history": reports.price_history(rows),
     }
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from quotestar.plans import indicators, reports
+from quotestar.plans import audits, indicators, reports
 
 START = dt.date(2023, 12, 25)
 
@@ -158,3 +158,105 @@ def test_volatility_window(rows):
             assert (g is None) == (want is None)
             if want is not None:
                 assert g == pytest.approx(want, rel=1e-9)
+
+
+def _within(series, day, first, last):
+    return [r for r in series if day - dt.timedelta(days=first) <= r[0] <= day - dt.timedelta(days=last)]
+
+
+def test_stock_details_take_the_latest_bar_and_a_year_before_it(rows):
+    df, data = rows
+    as_of = START + dt.timedelta(days=400)
+    got = {r["company_name"]: r for r in reports.stock_details(df, as_of).collect()}
+    series = _series([r for r in data if r[0] <= as_of])
+    assert set(got) == set(series)
+    for company, bars in series.items():
+        last, before = bars[-1], bars[-2]
+        year = _within(bars, last[0], 364, 0)
+        assert len(year) < len(bars)
+        g = got[company]
+        assert (g["sector_name"], g["last_date"], g["close_price"], g["prev_close"]) == (last[3], last[0], last[7], before[7])
+        assert (g["high_52w"], g["low_52w"]) == (max(r[5] for r in year), min(r[6] for r in year))
+        assert g["pct_change"] == pytest.approx(last[7] / before[7] - 1, rel=1e-9)
+    first_day = reports.stock_details(df, min(r[0] for r in data)).collect()
+    assert first_day and all(r["prev_close"] is None and r["pct_change"] is None for r in first_day)
+
+
+@pytest.mark.parametrize("grain, size", [("year", 1), ("quarter", 2), ("month", 2)])
+def test_volume_analysis_ranks_companies_in_each_period(rows, grain, size):
+    df, data = rows
+    period = {"year": lambda r: (r[1],), "quarter": lambda r: (r[1], r[10]), "month": lambda r: (r[1], r[11])}[grain]
+    volume = {}
+    for r in data:
+        of = volume.setdefault((r[3], *period(r)), {})
+        of[r[2]] = of.get(r[2], 0) + (r[9] or 0)
+    want = set()
+    for key, of in volume.items():
+        company, top = min(of.items(), key=lambda x: (-x[1], x[0]))
+        want.add((*key, 1, company, top, sum(of.values())))
+    assert {tuple(r)[:size + 5] for r in reports.volume_analysis(df, 1, grain).collect()} == want
+
+
+def test_company_detail_has_the_adjusted_close_before_the_range(rows):
+    df, data = rows
+    start, end = START + dt.timedelta(days=100), START + dt.timedelta(days=130)
+    got = {(r["company_name"], r["trade_date"]): r for r in
+           reports.company_detail(df.where("sector_name = 'Energy'"), start, end).collect()}
+    want = {(c, b[0]): a[8] for c, bars in _series(data).items() for a, b in zip(bars, bars[1:])
+            if b[3] == "Energy" and start <= b[0] <= end}
+    assert {k: r["prev_adj_close"] for k, r in got.items()} == want
+
+
+def test_alerts_and_breadth_follow_moves_and_the_year_before(rows):
+    df, data = rows
+    returns = indicators.daily_returns(df)
+    alerts = indicators.price_alerts(returns)
+    want, breadth = set(), {}
+    for company, bars in _series(data).items():
+        for i, r in enumerate(bars):
+            year = [x[7] for x in _within(bars, r[0], 364, 1)]
+            move = r[7] / bars[i - 1][7] - 1 if i else None
+            fired = [a for a, on in (("move", i and abs(move) >= 0.1), ("high_52w", year and r[7] > max(year)),
+                                     ("low_52w", year and r[7] < min(year))) if on]
+            want |= {(company, r[0], a) for a in fired}
+            if i:
+                day = breadth.setdefault(r[0], [0] * 5)
+                for at, on in enumerate((move > 0, move < 0, move == 0, "high_52w" in fired, "low_52w" in fired)):
+                    day[at] += on
+    assert {(r["company_name"], r["trade_date"], r["alert"]) for r in alerts.collect()} == want
+    assert {r[0]: list(r)[1:] for r in indicators.market_breadth(returns, alerts).collect()} == breadth
+
+
+def test_closes_are_carried_over_market_days_and_gaps_counted(rows):
+    df, data = rows
+    dim_date = df.select("trade_date", "is_weekend").distinct()
+    days = {r[0]: r[13] for r in data}
+    filled, gaps = {}, {}
+    for company, bars in _series(data).items():
+        own = {r[0]: r[7] for r in bars}
+        span = sorted(d for d in days if bars[0][0] <= d <= bars[-1][0])
+        for d in span:
+            close = own.get(d, filled[(company, before)][0] if d not in own else None)
+            filled[(company, d)], before = (close, d not in own), d
+        gaps[company] = (bars[0][0], bars[-1][0], len(bars), sum(not days[d] and d not in own for d in span))
+    got = indicators.forward_filled_closes(df, dim_date).collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got} == filled and len(got) == len(filled)
+    assert {r[0]: tuple(r)[1:] for r in audits.coverage_gaps(df, dim_date).collect()} == gaps
+
+
+def test_volume_spikes_and_yearly_trend(rows):
+    df, data = rows
+    spikes, total = {}, {}
+    for company, bars in _series(data).items():
+        traded = [r for r in bars if r[9] is not None]
+        for i in range(20, len(traded)):
+            mean = sum(r[9] for r in traded[i - 20:i]) / 20
+            if traded[i][9] > 1.9 * mean:
+                spikes[(company, traded[i][0])] = mean
+    for r in data:
+        total[(r[3], r[1])] = total.get((r[3], r[1]), 0) + (r[9] or 0)
+    got = {(r["company_name"], r["trade_date"]): r["avg_volume_20"] for r in indicators.volume_spikes(df, factor=1.9).collect()}
+    assert spikes and got == pytest.approx(spikes)
+    trend = {(r["sector_name"], r["trade_year"]): (r["total_volume"], r["prev_year_volume"])
+             for r in indicators.sector_volume_trend(df).collect()}
+    assert trend == {(s, y): (v, total.get((s, y - 1))) for (s, y), v in total.items()}
