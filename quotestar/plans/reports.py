@@ -36,7 +36,8 @@ def stock_details(star: DataFrame, as_of: dt.date) -> DataFrame:
     """Per company: the latest bar up to ``as_of``, the change from the previous close, the 52-week range.
 
     The range covers the 365 days ending at the latest bar.  One aggregation finds each company's
-    last date and a second one the rest, so the history is combined before it is shuffled and never sorted.
+    last date and a second one the rest; the rows are shuffled by company at most once, and no window runs
+    over the history.
     """
     rows = star.where(F.col("trade_date") <= F.lit(as_of))
     last = rows.groupBy("company_name").agg(F.max("trade_date").alias("last_date"))
