@@ -85,7 +85,11 @@ def _suffix_order(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
         if known + 2 * step >= LENGTH:
             at = np.minimum(starts[:, None] + [0, step, LENGTH - known], len(rank) - 1)
         a, b, c = rank[at].T.astype(np.int64)
-        rank, known = np.unique((a << 42) | (b << 21) | c, return_inverse=True)[1], known + 2 * step
+        bits = int(rank.max()).bit_length()
+        pair = (a << bits) | b
+        if 3 * bits > 63:  # a third rank does not fit beside two
+            pair = np.unique(pair, return_inverse=True)[1]
+        rank, known = np.unique((pair << bits) | c, return_inverse=True)[1], known + 2 * step
     order = np.lexsort((starts, rank))
     return starts[order], np.diff(rank[order], prepend=-1) == 0
 

@@ -5,6 +5,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quotestar.llm import decontamination, language, licenses, mixing, quality, repeated_passages, secrets, similar_texts
@@ -199,3 +201,15 @@ def test_repeated_passages_are_those_of_all_byte_strings(documents, monkeypatch)
                 for r in found.collect()} == want
     assert found.columns == [*docs.columns, "kept"]
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_stay_apart_among_millions_of_different_strings():
+    rng = np.random.default_rng(7)
+    filler = rng.integers(0, 250, 2_300_000, np.uint8).tobytes()
+    ends = [b"\xff" * 8 + rng.integers(0, 250, 384, np.uint8).tobytes() for _ in range(40)]
+    near = [filler[i * 50:i * 50 + 7] + bytes([last]) + end for i, end in enumerate(ends) for last in (251, 252)]
+    rows = pd.DataFrame({"row": range(len(near) + 2), "doc": range(len(near) + 2), "first": 0,
+                         "bytes": [filler, *near, near[0]]})
+    for keep_first, want in ((False, {1, len(near) + 1}), (True, {len(near) + 1})):
+        found = repeated_passages._copies(rows, keep_first)
+        assert set(found["row"]) == want and not found["first"].any() and not found["last"].any()
