@@ -23,6 +23,7 @@ def test_secrets_match_plain_patterns_and_are_judged_by_owner(documents):
     lone, shared = "Zq9-Xw8_Lm7Rt6Yp5Kd4Bn3Vc2", "Ab1-Cd2_Ef3Gh4Ij5Kl6Mn7Op8"
     texts = ['é token = "0123abcd" pass', "TOKEN: short", "api_key:abcdefgh secret='x' PassWd=12345678",
              "AKIA" + "A1" * 8, "f" * 31 + " " + "0a" * 20, f"use {lone} now", f"see {shared}", f"see {shared}", None, ""]
+    texts += [f"page {n} shows {shared}" for n in range(8)]
     docs = documents([(i, t, "en", f"s{i}") for i, t in enumerate(texts)])
     rows = {r["doc_id"]: r for r in secrets.find_secrets(docs).collect()}
     assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -39,6 +40,17 @@ def test_secrets_match_plain_patterns_and_are_judged_by_owner(documents):
     assert secrets.find_secrets(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_secrets_in_copied_texts_stay_secret(documents):
+    # The credential is made up for the test.
+    key = "Zq9-Xw8_Lm7Rt6Yp5Kd4Bn3Vc2"
+    rows = [(i, f"use {key} now", "en", f"s{i}") for i in range(9)] + [(9, f"or {key}", "en", "s9")]
+    found = secrets.find_secrets(documents(rows)).collect()
+    assert all([s["value"] for s in r["added"]] == [key] and r["most_repositories"] == 2 for r in found) and len(found) == 10
+    assert all(key not in r["text"] for r in secrets.redact_secrets(documents(rows)).collect())
+    one_owner = documents([(i, f"{i} {key}", "en", "s") for i in range(9)])
+    assert all(r["added"] for r in secrets.find_secrets(one_owner).collect())
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark, documents):
     rng = random.Random(1)
     items = [_words(rng, 20, 10**6) for _ in range(4)]
