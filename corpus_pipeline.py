@@ -9,7 +9,7 @@ from quotestar.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters or without a main language."""
+    """Drops texts in which no language is found."""
     return language.with_known_language(docs)
 
 

@@ -161,8 +161,7 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     return identify(docs, model).select("doc_id", "held_out", "language.*")
 
 
-def with_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts that have no letter or no language for at least half of their letters."""
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts labelled ``und``; a text may be in any number of languages."""
     found = identify(docs, learn(docs), into="found language")
-    return (found.where((F.col("found language.lang_pred") != UNKNOWN) & (F.col("found language.score") >= least_score))
-            .select(*docs.columns))
+    return found.where(F.col("found language.lang_pred") != UNKNOWN).select(*docs.columns)

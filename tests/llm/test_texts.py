@@ -95,6 +95,9 @@ def test_languages_are_labelled_by_span(documents):
     assert [s["lang"] for s in got[3]["spans"]] == ["aa", "bb"] and len(got[6]["spans"]) == 1
     assert abs(got[3]["spans"][1]["start"] - mixed.index(". ") - 2) < 12 and 0.5 < got[3]["score"] < 0.9
     assert language.learn(learned.limit(0))["names"] == []
+    three = documents([(97, " ".join([text("aa", 40), text("bb", 30), text("cc", 60)]), "aa", "s"), (96, "1 + 2", "aa", "s")])
+    assert max(r["language"]["score"] for r in language.identify(three, model).collect()) < 0.5
+    assert [r["doc_id"] for r in language.with_known_language(learned.union(three)).where("doc_id in (96, 97)").collect()] == [97]
     kept = language.with_known_language(learned)
     assert kept.columns == learned.columns and kept.where("text is null").count() == 0
 
