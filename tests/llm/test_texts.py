@@ -68,6 +68,20 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, documents):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_short_quotes_are_found(spark, documents):
+    rng = random.Random(8)
+    fill = lambda n=40: _words(rng, n, 10**6)
+    item = fill(40)
+    quotes = {n: fill() + " " + " ".join(item.split()[15:15 + n]) + " " + fill() for n in (8, 11, 12, 14)}
+    texts = {1: f"{fill()} What is the capital of France? {fill()}", 2: "what is the capital of", 3: "Q: Who wrote Hamlet?\nA: He did.",
+             4: "I forgot who wrote Hamlet back then", 5: "Who wrote Hamlet", 6: None, 7: "", **{20 + n: t for n, t in quotes.items()}}
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote Hamlet?"), (3, item), (4, "?"), (5, None)],
+                                      "item_id bigint, text string")
+    found = decontamination.benchmark_overlaps(documents([*texts.items()]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (5, 2), (31, 3), (32, 3), (34, 3)} and len(found) == 6
+    assert {r["doc_id"]: r["doc_word"] for r in found if r["doc_id"] < 6} == {1: 40, 3: 1, 5: 0}
+
+
 def test_licences_are_recognised_by_sentences_in_order(documents):
     full = ("/*\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in\n"
             " * compliance with the License.\n */")
