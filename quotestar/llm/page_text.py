@@ -35,6 +35,8 @@ BLOCK_TAGS = frozenset(
     "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements without text of their own to show; their content is not markup in the first four.
 HIDDEN_TAGS = frozenset("script style textarea title head noscript template svg iframe object select option button".split())
+#: Elements that can stand in the head of a page; any other, or text, starts its body.
+HEAD_TAGS = frozenset("html head base link meta title noscript noframes style script template".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Training pages, and the most blocks of one.
 SAMPLE = 400
@@ -80,8 +82,11 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
 
     while True:
         tag = _BODY.search(page, at)
+        piece = page[at:tag.start() if tag else len(page)]
+        if stack and stack[-1][0] == "head" and (
+                piece.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in HEAD_TAGS):
+            hidden, stack = 0, []
         if not hidden:
-            piece = page[at:tag.start() if tag else len(page)]
             if piece:
                 pieces.append(piece)
                 linked += len(piece) if any(t == "a" for t, _ in stack[-4:]) else 0

@@ -34,6 +34,13 @@ def test_main_text_is_found_in_known_and_new_frames(spark):
     assert page_text.extract_text(pages.where("page_id = 1"), untaught).first()["text"] == made[1][1]
 
 
+def test_body_starts_without_its_tags():
+    head = "<html><head><meta charset=utf-8><title>Title</title><script>let a</script><noscript><p>No script</p></noscript>\n"
+    for start in ("", "</head>", "<body>", "</head><body>"):
+        for first in ("<article><p>Text <b>here</b>", "<b>Text</b> here", "Text here"):
+            assert [text for text, _ in page_text.leaf_blocks(head + start + first)] == ["Text here"]
+
+
 def test_near_vectors_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART", 60)
     rng = np.random.default_rng(2)
