@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pandas as pd
@@ -96,6 +97,40 @@ def test_licences_are_recognised_by_sentences_in_order(documents):
                for i, s in licenses.SENTENCES.items())
 
 
+def test_licences_are_found_in_wrapped_and_commented_headers(documents):
+    gnu = ("Foo is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+           "the Free Software Foundation{} either version {}, or (at your option) any later version.\n\nFoo is distributed in the hope "
+           "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY.")
+    known = lambda *ids: "\n\n".join(licenses.SENTENCES[i] + "." * (licenses.SENTENCES[i][-1] not in ":/") for i in ids)
+    bsd = (licenses.SENTENCES["bsd-use"] + " 1. Redistributions of source code must retain the above copyright notice.\n\n2. "
+           + known("bsd-binary") + "\n\n{}" + known("bsd-asis").replace("COPYRIGHT HOLDERS", "AUTHOR"))
+    mpl = known("mpl2-terms") + " " + known("mpl2-copy")
+    texts = [
+        ("MPL-2.0", mpl), ("MPL-2.0", mpl.replace("https", "http")), ("BSD-2-Clause", bsd.format("")),
+        ("BSD-3-Clause", bsd.format("3. " + known("bsd-endorse").replace("the copyright holder", "Foo Inc.") + "\n\n")),
+        ("GPL-2.0-or-later", gnu.format(";", "General", ";", "2 of the License")), ("GPL-2.0-or-later", gnu.format(";", "General", ";", "2")),
+        ("GPL-3.0-or-later", gnu.format(":", "General", ",", "3 of the License")),
+        ("GPL-3.0-or-later", gnu.format(";", "General", ";", "3 of the License")),
+        ("LGPL-2.1-or-later", gnu.format(";", "Lesser General", ";", "2.1 of the License")),
+        ("LGPL-3.0-or-later", gnu.format(":", "Lesser General", ",", "3 of the License")),
+        ("AGPL-3.0-or-later", gnu.format(":", "Affero General", ",", "3 of the License")),
+        ("Apache-2.0", known("apache2-full")[:-1] + "; " + known("apache2-use", "apache2-asis")),
+        ("MIT", known("mit-grant", "mit-notice", "mit-asis")), ("ISC", known("isc-grant")), ("Unlicense", known("public-domain")),
+        ("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note"),
+    ]
+    rows, want = [], set()
+    for name, text in texts:
+        for start, mark, end in (("", "", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", "# ", ""), ("", ";; ", "")):
+            for width in (50, 72):
+                lines = [line for part in text.split("\n\n") for line in [*textwrap.wrap(part, width), ""]][:-1]
+                want.add((len(rows), name))
+                rows.append((len(rows), start + "\n".join((mark + line).rstrip() for line in lines) + end + "\n\ncode = 1\n"))
+    rows.append((len(rows), "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-2-Clause. More text"))
+    want |= {(len(rows) - 1, name) for name in ("MIT", "Apache-2.0", "BSD-2-Clause")}
+    found = {(r["doc_id"], r["license"]) for r in licenses.licenses_in(documents(rows)).collect()}
+    assert found == want
+
+
 def test_languages_are_labelled_by_span(documents):
     rng = random.Random(2)
     sound = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["да", "не", "мо", "ли"]}
