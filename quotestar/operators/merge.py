@@ -120,7 +120,7 @@ def first_written_bars(keyed: DataFrame) -> DataFrame:
     A min over an ordering struct is aggregated before the shuffle, so repeated
     deliveries of a hot ticker collapse there and no key's rows are ever gathered in
     one place.  The year follows from the date, so it rides along instead of being a key.
-    ``ticker`` tells which share class the bar came from.
+    ``ticker`` and ``batch_id`` tell which share class and delivery the bar came from.
     """
     order = []
     for c in FIRST_WRITTEN_ORDER:
@@ -131,6 +131,7 @@ def first_written_bars(keyed: DataFrame) -> DataFrame:
         "date_sk", "company_sk",
         *[F.col(f"p.m_{m}").alias(m) for m in schemas.MEASURES_STAGED],
         F.col("trade_year").cast("int").alias("trade_year"), F.col("p.ticker").alias("ticker"),
+        F.col("p.batch_id").alias("batch_id"),
     )
 
 

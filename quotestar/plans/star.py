@@ -71,18 +71,20 @@ def load_dim_date(wh: Warehouse, staging: DataFrame, generation: int | None = No
 
 
 def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None = None,
-                     years: list | None = None) -> int:
+                     years: list | None = None, added_by: int | None = None) -> int:
     """Add one fact per unseen (date, company), measures from its first-written staged bar.
 
     ``years`` limits the existing fact read to those partitions, when the
     caller knows the candidates' years; with none, no candidate can be there yet.
+    ``added_by`` is kept beside the facts: the staging load whose star load adds them.
     """
     dim_date = wh.read_star("dim_date", generation)
     dim_company = wh.read_star("dim_company", generation)
     fact = wh.read_star("fact_prices", generation)
     if years is not None:
         fact = fact.where(F.col("trade_year").isin(years) if years else F.lit(False))
-    return wh.append_star("fact_prices", merge.new_facts(staging, dim_date, dim_company, fact), generation)
+    facts = merge.new_facts(staging, dim_date, dim_company, fact).withColumn("added_by", F.lit(added_by).cast("long"))
+    return wh.append_star("fact_prices", facts, generation)
 
 
 def _run_steps(wh: Warehouse, src: DataFrame, steps, generation, numbering,
@@ -121,8 +123,8 @@ def load_star(wh: Warehouse, staging: DataFrame | None = None, steps=STAR_STEPS,
     return counts
 
 
-def _ledger(wh: Warehouse, staging: DataFrame | None = None, upto: int | None = None) -> tuple:
-    """(last load fully in the star, company key reached then, newest staged load above it).
+def _ledger(wh: Warehouse, staging: DataFrame | None = None) -> tuple:
+    """(last load fully in the star, company key reached then, newest staged load).
 
     The ledger and staging are read in one job.
     """
@@ -131,9 +133,8 @@ def _ledger(wh: Warehouse, staging: DataFrame | None = None, upto: int | None =
     ).select(F.col("r.last_load_id").alias("a"), F.col("r.max_company_sk").alias("b"),
              F.lit(None).cast("long").alias("c"))
     if staging is not None:
-        loads = staging if upto is None else staging.where(F.col("load_id") <= F.lit(int(upto)))
-        led = led.unionByName(loads.agg(F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b"),
-                                        F.max("load_id").alias("c")))
+        led = led.unionByName(staging.agg(F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b"),
+                                          F.max("load_id").alias("c")))
     rows = led.collect()
     done = max((int(r["a"]) for r in rows if r["a"] is not None), default=0)
     mark = max((int(r["b"]) for r in rows if r["b"] is not None), default=0)
@@ -154,8 +155,7 @@ def last_loaded_load_id(wh: Warehouse) -> int:
     return _ledger(wh)[0]
 
 
-def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list | None = None,
-                        again: list | None = None) -> dict:
+def load_star_new_loads(wh: Warehouse) -> dict:
     """Star load over staging loads newer than the last completed one.
 
     The result equals running ``load_star`` after each new load in turn: new
@@ -165,33 +165,24 @@ def load_star_new_loads(wh: Warehouse, upto: int | None = None, touched: list |
     can add anything: rows of the new loads, and older rows of companies that
     entered dim_company since the last completed load (rows staged before
     their company had a sector).  Both are read; the fact side is read only
-    for the candidates' years.  ``upto`` stops at that load id.  When
-    ``touched`` is a list, the first days of the months the candidates fall in
-    are appended to it.  Loads in ``again`` are read even if a star load has consumed
-    them, for rows that reached them later.
+    for the candidates' years.
     """
     with wh.star_lock():
         staging = wh.read_staging()
-        done, company_mark, newest = _ledger(wh, staging, upto)
-        if newest is None or (newest <= done and not again):
+        done, company_mark, newest = _ledger(wh, staging)
+        if newest is None or newest <= done:
             return {t: 0 for t in STAR_STEPS}
-        is_fresh = ((F.col("load_id") > F.lit(done)) & (F.col("load_id") <= F.lit(newest))) | F.col("load_id").isin(again or [])
-        fresh = staging.where(is_fresh)
+        fresh = staging.where(F.col("load_id") > F.lit(done))
         counts = _run_steps(wh, fresh, STAR_STEPS[:3], None, "iso", in_load_order=True)
         joined = wh.read_star("dim_company").where(F.col("company_sk") > F.lit(company_mark))
         history = join_small(
-            staging.where((F.col("load_id") <= F.lit(done)) & ~is_fresh), joined.select("company_name"),
-            "company_name", "left_semi",
+            staging.where(F.col("load_id") <= F.lit(done)), joined.select("company_name"), "company_name", "left_semi",
         )
         candidates = fresh.unionByName(history)
-        # Candidate months are bounded by the calendar (12 a year).
-        months = [r[0] for r in candidates.where(F.col("trade_date").isNotNull())
-                  .select(F.trunc("trade_date", "month")).distinct().collect()]
-        if touched is not None:
-            touched.extend(months)
-        years = sorted({m.year for m in months})
-        counts["fact_prices"] = load_fact_prices(wh, candidates, years=years) if years else 0
-        _record(wh, max(newest, done), None if counts["dim_company"] else company_mark)
+        # Candidate years are bounded by the calendar.
+        years = [r[0] for r in candidates.where(F.col("trade_date").isNotNull()).select(F.year("trade_date")).distinct().collect()]
+        counts["fact_prices"] = load_fact_prices(wh, candidates, years=years, added_by=newest) if years else 0
+        _record(wh, newest, None if counts["dim_company"] else company_mark)
     return counts
 
 
@@ -213,9 +204,10 @@ class SuccessiveLoads:
         self._lock.__enter__()
         try:
             self.last, self.company_mark, _ = _ledger(self.wh)
-            tops = [self.wh.read_star(t).agg(F.max(k)).first()[0] for t, k in
-                    (("dim_company", "company_sk"), ("dim_date", "date_sk"))]
-            self.top_company, self.top_date = (int(k or 0) for k in tops)
+            self.top_company = int(self.wh.read_star("dim_company").agg(F.max("company_sk")).first()[0] or 0)
+            # The calendar bounds the dates, so they are kept at hand.
+            known = self.wh.read_star("dim_date").select("trade_date", "date_sk").collect()
+            self.dates, self.top_date = {r[0] for r in known}, max((int(r[1]) for r in known), default=0)
         except BaseException:
             self._lock.__exit__(None, None, None)
             raise
@@ -225,24 +217,21 @@ class SuccessiveLoads:
         self._lock.__exit__(None, None, None)
 
     def _survey(self, fresh: DataFrame):
-        """What a load brings: rows with unknown sectors or companies, dates by whether they are known, months.
+        """What a load brings: the number of rows with unknown sectors or companies, and its dates.
 
-        Dates and months are bounded by the calendar, so they fit on the driver.
+        The calendar bounds the dates, so they fit on the driver.
         """
         def known(table, column, name):
             return self.wh.read_star(table).select(F.col(column).alias(name), F.lit(True).alias(f"has_{name}"))
 
         rows = fresh.select("sector", "company_name", "trade_date").distinct() \
             .join(known("dim_sector", "sector_name", "sector"), "sector", "left") \
-            .join(known("dim_company", "company_name", "company_name"), "company_name", "left") \
-            .join(known("dim_date", "trade_date", "trade_date"), "trade_date", "left")
+            .join(known("dim_company", "company_name", "company_name"), "company_name", "left")
         return rows.agg(
             F.count_if(F.col("sector").isNotNull() & F.col("has_sector").isNull()).alias("sectors"),
             F.count_if(F.col("company_name").isNotNull() & F.col("sector").isNotNull()
                        & F.col("has_company_name").isNull()).alias("companies"),
-            F.collect_set(F.when(F.col("has_trade_date").isNull(), F.col("trade_date"))).alias("new_dates"),
-            F.count("has_trade_date").alias("known_dates"),
-            F.collect_set(F.trunc("trade_date", "month")).alias("months"),
+            F.collect_set("trade_date").alias("dates"),
         ).first()
 
     def _add_dates(self, dates: list) -> int:
@@ -251,6 +240,7 @@ class SuccessiveLoads:
         rows = self.wh.spark.createDataFrame(pa.table({"date_sk": pa.array(keys, pa.int64()),
                                                        "trade_date": pa.array(sorted(dates), pa.date32())}))
         self.top_date += len(dates)
+        self.dates.update(dates)
         return self.wh.append_star("dim_date", merge.with_date_attributes(rows))
 
     def load(self, load_id: int) -> tuple[dict, list]:
@@ -263,11 +253,12 @@ class SuccessiveLoads:
         if brings["companies"]:
             counts["dim_company"] = load_dim_company(wh, fresh)
             self.top_company += counts["dim_company"]
-        if brings["new_dates"]:
-            counts["dim_date"] = self._add_dates(brings["new_dates"])
-        months, candidates = set(brings["months"]), fresh
+        dates = set(brings["dates"])
         # No fact can have a date that was unknown until now, so such a load needs no look at the existing facts.
-        only_new_dates = not brings["known_dates"]
+        only_new_dates = dates.isdisjoint(self.dates)
+        if not dates <= self.dates:
+            counts["dim_date"] = self._add_dates(list(dates - self.dates))
+        months, candidates = {d.replace(day=1) for d in dates}, fresh
         if self.top_company > self.company_mark and self.last:  # rows staged before their company had a sector
             joined = wh.read_star("dim_company").where(F.col("company_sk") > F.lit(self.company_mark))
             older = wh.read_staging().where((F.col("load_id") <= F.lit(self.last)) & (F.col("load_id") != F.lit(load_id)))
@@ -278,7 +269,7 @@ class SuccessiveLoads:
                 months, candidates, only_new_dates = months | earlier, fresh.unionByName(history), False
         if months:
             years = [] if only_new_dates else sorted({m.year for m in months})
-            counts["fact_prices"] = load_fact_prices(wh, candidates, years=years)
+            counts["fact_prices"] = load_fact_prices(wh, candidates, years=years, added_by=load_id)
         self.last = max(self.last, load_id)
         self.company_mark = self.top_company
         return counts, sorted(months)

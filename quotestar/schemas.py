@@ -80,6 +80,16 @@ FACT_PRICES = T.StructType(
     ]
 )
 
+# Kept beside each stored fact: the ticker and landed batch its bar came from, and the staging load that added it.
+FACT_SOURCES = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("added_by", T.LongType()),
+    ]
+)
+STORED_FACTS = T.StructType(FACT_PRICES.fields[:-1] + FACT_SOURCES.fields + FACT_PRICES.fields[-1:])
+
 STAR_TABLES = ["dim_sector", "dim_company", "dim_date", "fact_prices"]
 STAR_SCHEMAS = {
     "dim_sector": DIM_SECTOR,

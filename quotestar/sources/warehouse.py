@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import threading
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -110,6 +111,24 @@ class Warehouse:
             partition_by=["load_id", "part"], dynamic=True, name="w-staging",
         )
 
+    def set_aside_loads(self, df: DataFrame) -> str:
+        """Write staged rows by ``load_id`` outside staging; ``admit_load`` then lets them in one load at a time."""
+        aside = f"incoming/{uuid.uuid4().hex}"
+        write_counted(df.select(*schemas.STAGING_COLUMNS), self.path(aside), partition_by=["load_id"], name="w-incoming")
+        return aside
+
+    def admit_load(self, aside: str, load_id: int, part: int) -> None:
+        """Move a load that was set aside into staging at once, as its ``part``.
+
+        A part that is there already was admitted before a stop and holds the same rows, so it stays.
+        """
+        fs, source = self._file(f"{aside}/load_id={load_id}")
+        _, target = self._file(f"staging/load_id={load_id}/part={part}")
+        if fs.exists(source) and not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"could not move {source} to {target}")
+
     def _file(self, name: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -139,8 +158,13 @@ class Warehouse:
     def read_star(self, table: str, generation: int | None = None) -> DataFrame:
         return read_or_empty(self.spark, self.star_path(table, generation), schemas.STAR_SCHEMAS[table])
 
+    def read_stored_facts(self, generation: int | None = None) -> DataFrame:
+        """The fact with the columns kept beside it, which tell where each bar came from."""
+        return read_or_empty(self.spark, self.star_path("fact_prices", generation), schemas.STORED_FACTS)
+
     def append_star(self, table: str, df: DataFrame, generation: int | None = None) -> int:
-        cols = [f.name for f in schemas.STAR_SCHEMAS[table].fields]
+        stored = schemas.STORED_FACTS if table == "fact_prices" else schemas.STAR_SCHEMAS[table]
+        cols = [f.name for f in stored.fields]
         return write_counted(
             df.select(*cols), self.star_path(table, generation), mode="append",
             partition_by=schemas.STAR_PARTITIONS.get(table), name=f"w-{table}",

@@ -4,21 +4,20 @@ The landing folder holds one sub-folder per landed batch (``batch_id=N``),
 which is how deliveries arrive.  A file stream with a declared schema picks up
 new files; ``foreachBatch`` stages each landed batch as its own load and runs
 the star load after each, in batch order.  All state lives in the warehouse
-tables and the checkpoint, so a restart continues where the stream stopped:
-a replayed micro-batch replaces its own staging loads and finds nothing new to
-insert into the star.
+tables and the checkpoint, so a restart continues where the stream stopped.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar import schemas
 from quotestar.operators import quality
-from quotestar.operators.transform import transform_bars
-from quotestar.plans import reports, star
+from quotestar.operators.transform import requested_members, transform_with_members
+from quotestar.plans import star
 from quotestar.sources.warehouse import Warehouse
 
 
@@ -27,12 +26,13 @@ def landed_stream(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(schemas.LANDED_BARS).parquet(landing)
 
 
-def _batch_ids(df: DataFrame) -> list:
-    # One id per landed batch in the micro-batch: a handful per trigger.
+def batch_ids(df: DataFrame) -> list:
+    """The landed batches in a micro-batch, in order."""
     return sorted(int(r[0]) for r in df.select("batch_id").distinct().collect())
 
 
-def _run(stream: DataFrame, handler, checkpoint: str):
+def run_available(stream: DataFrame, handler, checkpoint: str):
+    """Hand everything that has landed since ``checkpoint`` to ``handler``, then stop."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
@@ -40,31 +40,41 @@ def _run(stream: DataFrame, handler, checkpoint: str):
 
 
 class StarLoader:
-    """foreachBatch handler: stage each landed batch as load ``batch_id``, then load the star.
+    """foreachBatch handler: each landed batch becomes staging load ``batch_id`` and reaches the star before the next one.
 
-    The star load covers the micro-batch's loads in batch order in one pass,
-    giving the same star as loading after each batch in turn.  A landed batch may arrive over
-    several micro-batches: each stages its own part, which a replay replaces.
+    The rows of a micro-batch are transformed and set aside in one pass, whatever number of batches it holds.
+    They are then let into staging batch by batch, each followed by its star load and by ``on_loaded(batch_id, months)``,
+    which runs beside the next batch's star load.  A load that fails waits for it, so every batch in the star is followed up.
+    A landed batch may arrive over several micro-batches: each brings a part of its load.  After a stop the
+    micro-batch runs again: parts already in staging stay, and the star gets what is missing.
     """
 
     def __init__(self, wh: Warehouse, universe: DataFrame, names: DataFrame, sectors: DataFrame,
                  on_loaded=None):
-        self.wh, self.universe, self.names, self.sectors = wh, universe, names, sectors
-        self.on_loaded = on_loaded
+        self.wh, self.on_loaded = wh, on_loaded
+        self.members = requested_members(universe, names, sectors).checkpoint()
         self.batches_seen: list = []
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        ids = _batch_ids(df)
+        ids = batch_ids(df)
         if not ids:
             return
-        rows = transform_bars(df, self.universe, self.names, self.sectors)
         self.wh.mark_stream_fed()
-        self.wh.write_loads(rows.withColumn("load_id", F.col("batch_id")), part=epoch_id)
-        touched: list = []
-        star.load_star_new_loads(self.wh, upto=ids[-1], touched=touched, again=ids)
-        if self.on_loaded is not None:
-            self.on_loaded(ids, touched)
-        self.batches_seen.extend(ids)
+        aside = self.wh.set_aside_loads(
+            transform_with_members(df, self.members).withColumn("load_id", F.col("batch_id")))
+        with star.SuccessiveLoads(self.wh) as loads, ThreadPoolExecutor(max_workers=1) as follower:
+            following = None
+            for batch_id in ids:
+                self.wh.admit_load(aside, batch_id, epoch_id)
+                _, months = loads.load(batch_id)
+                if following is not None:
+                    following.result()
+                if self.on_loaded is not None:
+                    following = follower.submit(self.on_loaded, batch_id, months)
+                self.batches_seen.append(batch_id)
+            if following is not None:
+                following.result()
+            loads.done()
 
 
 def stream_load_bars(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
@@ -75,33 +85,56 @@ def stream_load_bars(spark: SparkSession, wh: Warehouse, landing: str, checkpoin
     processed.
     """
     handler = StarLoader(wh, universe, names, sectors, on_loaded)
-    _run(landed_stream(spark, landing), handler, checkpoint)
+    run_available(landed_stream(spark, landing), handler, checkpoint)
     return handler
 
 
 class OverviewMaintainer:
-    """Keeps the market overview table current: after each batch, recompute the months it touched."""
+    """Keeps the market overview current: after each batch, the months that it touched are brought up to date.
+
+    What a batch adds is kept as monthly sums per company, in a partition of its own that a replay replaces.
+    The overview of a month adds these sums up, so no bar is read twice, however old the dates of a late batch are.
+    Every update writes a version of the whole overview, which has a row per sector and month.  Readers see the latest one.
+    """
+
+    SUMS = ("period_start date, company_sk bigint, bars bigint, close_sum decimal(38,10), volume bigint, "
+            "bars_up bigint, bars_down bigint, added_by bigint")
+    OVERVIEW = ("sector_name string, period_start date, companies_traded bigint, mean_close double, total_volume bigint, "
+                "bars_up bigint, bars_down bigint, version bigint")
 
     def __init__(self, wh: Warehouse, table: str = "pages/market_overview_live"):
-        self.wh, self.table = wh, table
+        self.wh, self.table, self.sums = wh, table, f"{table}_sums"
+        self.version = self._versions().agg(F.max("version")).first()[0] or 0
 
-    def __call__(self, batch_ids: list, months: list) -> None:
+    def _versions(self) -> DataFrame:
+        return self.wh.read_table(self.table, self.OVERVIEW)
+
+    def __call__(self, batch_id: int, months: list) -> None:
         if not months:
             return
-        years = sorted({m.year for m in months})
-        rows = star.star_rows(self.wh).where(F.col("trade_year").isin(years)).where(
-            F.trunc("trade_date", "month").isin(months)
-        )
-        self.wh.write_table(self.table, reports.market_overview(rows), mode="overwrite",
-                            partition_by=["period_start"], dynamic=True)
+        dates = self.wh.read_star("dim_date").select("date_sk", F.trunc("trade_date", "month").alias("period_start"))
+        added = self.wh.read_stored_facts().where(
+            (F.col("added_by") == batch_id) & F.col("trade_year").isin(sorted({m.year for m in months}))
+            & F.col("close_price").isNotNull())
+        self.wh.write_table(f"{self.sums}/added_by={batch_id}", added.join(dates, "date_sk").groupBy("period_start", "company_sk").agg(
+            F.count("*").alias("bars"), F.sum(F.col("close_price").cast("decimal(38,10)")).cast("decimal(38,10)").alias("close_sum"),
+            F.sum("volume").alias("volume"), F.count_if(F.col("close_price") > F.col("open_price")).alias("bars_up"),
+            F.count_if(F.col("close_price") < F.col("open_price")).alias("bars_down"),
+        ), mode="overwrite")
+        touched = F.col("period_start").isin(months)
+        sums = self.wh.read_table(self.sums, self.SUMS).where(touched)
+        company = self.wh.read_star("dim_company").join(self.wh.read_star("dim_sector"), "sector_sk", "left")
+        renewed = sums.join(company, "company_sk").groupBy("sector_name", "period_start").agg(
+            F.count_distinct("company_sk").alias("companies_traded"),
+            (F.sum("close_sum").cast("double") / F.sum("bars")).alias("mean_close"), F.sum("volume").alias("total_volume"),
+            F.sum("bars_up").alias("bars_up"), F.sum("bars_down").alias("bars_down"))
+        whole = renewed.unionByName(self.read().where(~touched))
+        self.wh.write_table(f"{self.table}/version={self.version + 1}", whole.coalesce(1), mode="overwrite")
+        self.version += 1
 
     def read(self) -> DataFrame:
-        t = self.wh.spark.read.schema(
-            "sector_name string, companies_traded bigint, mean_close double, total_volume bigint, "
-            "bars_up bigint, bars_down bigint, period_start date"
-        ).parquet(self.wh.path(self.table))
-        return t.select("sector_name", "period_start", "companies_traded", "mean_close",
-                        "total_volume", "bars_up", "bars_down")
+        """The overview after the latest batch."""
+        return self._versions().where(F.col("version") == self.version).drop("version")
 
 
 class QualityRecorder:
@@ -139,7 +172,7 @@ def stream_batch_quality(spark: SparkSession, wh: Warehouse, landing: str, check
                          universe: DataFrame) -> DataFrame:
     """Validate landed batches as they arrive; returns the per-batch rule counts so far."""
     recorder = QualityRecorder(wh, universe)
-    _run(landed_stream(spark, landing), recorder, checkpoint)
+    run_available(landed_stream(spark, landing), recorder, checkpoint)
     return recorder.read()
 
 

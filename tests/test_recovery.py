@@ -1,6 +1,7 @@
 """Loads that arrive in parts, are replayed or were stopped end with the same tables."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from quotestar import schemas
 from quotestar.functions.keys import assign_keys
 from quotestar.operators import merge
-from quotestar.plans import indicators, ingest, star
+from quotestar.plans import indicators, ingest, reports, star
 from quotestar.sources.landed import read_inputs
 from quotestar.sources.warehouse import Warehouse
 from quotestar.sources.workspace import new_work_dir
+from quotestar.streaming.feed_watch import SilenceWatcher
 from quotestar.streaming.stream_load import OverviewMaintainer, QualityRecorder, StarLoader
 
 
@@ -53,6 +55,55 @@ def test_a_replay_repairs_an_overview_that_was_never_written(spark, inputs):
     assert overview.read().count() > 0
 
 
+def test_a_stop_between_two_batches_leaves_both_complete(spark, inputs, monkeypatch):
+    some = inputs.bars.where("batch_id between 2 and 5")
+    wh = Warehouse(spark, new_work_dir(spark, "between"))
+    admit = Warehouse.admit_load
+
+    def stop(self, aside, load_id, part):
+        if load_id == 4:
+            raise RuntimeError("stopped")
+        admit(self, aside, load_id, part)
+
+    members = inputs.universe, inputs.names, inputs.sectors
+    monkeypatch.setattr(Warehouse, "admit_load", stop)
+    overview = OverviewMaintainer(wh)
+    with pytest.raises(RuntimeError, match="stopped"):
+        StarLoader(wh, *members, on_loaded=overview)(some, 0)
+    current = lambda: _bag(reports.market_overview(star.star_rows(wh)))
+    assert {r[0] for r in wh.read_staging().select("load_id").distinct().collect()} == {2, 3}
+    assert star.load_star(wh)["fact_prices"] == 0
+    assert _bag(OverviewMaintainer(wh).read()) == current() and current()
+    monkeypatch.setattr(Warehouse, "admit_load", admit)
+    overview = OverviewMaintainer(wh)
+    StarLoader(wh, *members, on_loaded=overview)(some, 0)
+    assert {r[0] for r in wh.read_staging().select("load_id").distinct().collect()} == {2, 3, 4, 5}
+    assert star.load_star(wh)["fact_prices"] == 0 and _bag(overview.read()) == current()
+
+
+def test_every_silence_is_alerted_once_however_batches_arrive(spark):
+    rng = random.Random(5)
+    sent = [(t, b) for b in range(3, 60, 2) for t in "ABCDE" if rng.random() < {"A": 1, "B": .6, "C": .25, "D": .1, "E": .5}[t]]
+    sent += [("Z", b) for b in range(3, 60, 2)]
+    batches = sorted({b for _, b in sent})
+    want = []
+    for t in "ABCDF":
+        at = [n for n, b in enumerate(batches) if (t, b) in sent]
+        for n, after in zip(at, [*at[1:], None]):
+            length = (len(batches) if after is None else after) - n - 1
+            if length >= 5:
+                want.append((t, batches[n], length, after and batches[after]))
+    bars = spark.createDataFrame(sent + sent[:20], "ticker string, batch_id bigint")
+    universe = spark.createDataFrame([(t,) for t in "ABCDFA"], "ticker string")
+    for cuts in ((0, 60), (0, 9, 10, 31, 44, 60)):
+        wh = Warehouse(spark, new_work_dir(spark, "feed"))
+        for epoch, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            part = bars.where(f"batch_id >= {a} and batch_id < {b}")
+            SilenceWatcher(wh, universe)(part, epoch)
+            SilenceWatcher(wh, universe)(part, epoch)  # replayed after a stop
+        assert _bag(SilenceWatcher(wh, universe).silences()) == sorted(want, key=repr) and len(want) >= 4
+
+
 def _staged(spark, rows):
     blank = {"trade_date": None, "ticker": None, "company_name": None, "sector": None, "batch_id": None}
     return spark.createDataFrame([tuple(({**blank, **r}).get(f.name) for f in schemas.STAGING.fields) for r in rows],
