@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar.operators import merge, transform
-from quotestar.plans import audits, indicators, ingest, reports, star, workflows
+from quotestar.plans import audits, indicators, ingest, reports, star, upkeep, workflows
 from quotestar.sources.landed import MarketInputs, read_inputs
 from quotestar.sources.warehouse import Warehouse
 from quotestar.sources.workspace import new_work_dir
@@ -327,8 +327,8 @@ def ticker_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF)
 
 
-def backfill_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the lagging tickers over 2000-01-01 .. 2027-01-01, then load the star; the staged rows."""
+def _backfilled(spark: SparkSession, folder: str) -> tuple[Warehouse, ingest.IngestResult]:
+    """The daily refresh, then a backfill of the lagging tickers over 2000-01-01 .. 2027-01-01 and a star load."""
     wh, _ = _daily_refresh_state(spark, folder)
     i = inputs(spark, folder)
     landed = transform.transform_bars(i.bars, i.universe, i.names, i.sectors)
@@ -336,11 +336,30 @@ def backfill_tickers(spark: SparkSession, folder: str) -> DataFrame:
     lagging = audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker").checkpoint()
     result = ingest.backfill_tickers(wh, i, lagging, dt.date(2000, 1, 1), DEFAULT_AS_OF)
     star.load_star(wh)
+    return wh, result
+
+
+def backfill_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the tickers whose staging lags, then load the star; the staged rows."""
+    wh, result = _backfilled(spark, folder)
     if result.load_id is None:
         return wh.read_staging().limit(0)
     return wh.read_staging().where(F.col("load_id") == F.lit(result.load_id))
 
 
+def compact_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeated rows from the staging that a backfill left; rows per load before and after."""
+    return upkeep.compact_staging(_backfilled(spark, folder)[0])
+
+
+def restate_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the facts of a full star load up to the latest delivery of each bar; closes before and after."""
+    wh = fresh_warehouse(spark, "restate")
+    ingest.ingest_bars(wh, inputs(spark, folder), DEFAULT_AS_OF)
+    star.load_star(wh)
+    return upkeep.restate_facts(wh)
+
+
 def catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The daily schedule replayed from 2026-07-02 to 2027-01-01; rows staged and facts added per day."""
     wh = fresh_warehouse(spark, "catchup")

@@ -3,6 +3,8 @@
 Layout under the warehouse root::
 
     staging/load_id=N/...            one partition per load; replaying a load replaces it
+    staging_version/N                a compacted staging, in staging_vN, took the place of the one before
+    replacing/                       partitions on their way into a table, and those they replaced
     star/g<G>/dim_sector|dim_company|dim_date|fact_prices
     star_generation/                 which star generation readers see (the greatest)
     <other tables>/                  quarantine, page tables, exports, bookkeeping
@@ -68,6 +70,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._generation: int | None = None
+        self._staging_version: int | None = None
         # Marks this process has already read or written, to spare rereading them.
         self.state: dict = {}
 
@@ -83,9 +86,30 @@ class Warehouse:
         return write_counted(df, self.path(name), mode, partition_by, dynamic, name=f"w-{name}")
 
     # ---- staging --------------------------------------------------------
+    @property
+    def staging_name(self) -> str:
+        if self._staging_version is None:
+            fs, versions = self._file("staging_version")
+            files = fs.listStatus(versions) if fs.exists(versions) else []
+            self._staging_version = max((int(f.getPath().getName()) for f in files), default=0)
+        return f"staging_v{self._staging_version}" if self._staging_version else "staging"
+
     @property
     def staging_path(self) -> str:
-        return self.path("staging")
+        return self.path(self.staging_name)
+
+    def replace_staging(self, df: DataFrame) -> None:
+        """Put ``df`` in the place of all of staging.
+
+        It is written beside the old staging, which stays.  One new file then points readers to it, so they see the old staging
+        or the new one, and a stop before that changes nothing.  No ingest may run meanwhile.
+        """
+        version = int(self.staging_name.partition("_v")[2] or 0) + 1
+        write_counted(df.select(*schemas.STAGING_COLUMNS, F.lit(0).alias("part")), self.path(f"staging_v{version}"),
+                      mode="overwrite", partition_by=["load_id", "part"], name="w-compacted")
+        fs, pointer = self._file(f"staging_version/{version}")
+        fs.createNewFile(pointer)
+        self._staging_version = version
 
     def read_staging(self) -> DataFrame:
         return read_or_empty(self.spark, self.staging_path, schemas.STAGING).select(*schemas.STAGING_COLUMNS)
@@ -123,11 +147,9 @@ class Warehouse:
         A part that is there already was admitted before a stop and holds the same rows, so it stays.
         """
         fs, source = self._file(f"{aside}/load_id={load_id}")
-        _, target = self._file(f"staging/load_id={load_id}/part={part}")
+        _, target = self._file(f"{self.staging_name}/load_id={load_id}/part={part}")
         if fs.exists(source) and not fs.exists(target):
-            fs.mkdirs(target.getParent())
-            if not fs.rename(source, target):
-                raise OSError(f"could not move {source} to {target}")
+            self._move(fs, source, target)
 
     def _file(self, name: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
@@ -139,10 +161,10 @@ class Warehouse:
         fs.createNewFile(path)
 
     def refuse_stream_fed(self) -> None:
-        """Stop a batch ingest whose load numbers a stream would use again."""
+        """Stop a job that would number or move loads which a stream may bring again."""
         fs, path = self._file("_fed_by_stream")
         if fs.exists(path):
-            raise RuntimeError(f"{self.staging_path} is fed by a stream; a batch ingest needs a staging of its own")
+            raise RuntimeError(f"{self.staging_path} is fed by a stream; this job needs a staging of its own")
 
     # ---- star -----------------------------------------------------------
     def current_generation(self) -> int:
@@ -170,6 +192,46 @@ class Warehouse:
             partition_by=schemas.STAR_PARTITIONS.get(table), name=f"w-{table}",
         )
 
+    def replace_partitions(self, tables: dict[str, tuple[DataFrame, str]]) -> None:
+        """Replace partitions of several tables together: those that the rows of each frame fall in.
+
+        ``tables`` maps "fact_prices" or a table's name to its frame and partition column.  All partitions are written aside,
+        then moved into place one by one, and what they replace is kept under ``replacing/``.  A stop before the moves changes
+        nothing.  One amid them is completed by the next holder of the star lock, so no row is lost.  Call it with the lock held.
+        """
+        run = f"replacing/{uuid.uuid4().hex}"
+        for name, (df, column) in tables.items():
+            write_counted(df, self.path(f"{run}/new/{name}"), partition_by=[column], name=f"w-{name}")
+        fs, ready = self._file(f"{run}/_ready")
+        fs.createNewFile(ready)
+        self._finish_replacing()
+
+    def _finish_replacing(self) -> None:
+        fs, runs = self._file("replacing")
+        for run in fs.listStatus(runs) if fs.exists(runs) else []:
+            run = f"replacing/{run.getPath().getName()}"
+            _, ready = self._file(f"{run}/_ready")
+            if not fs.exists(ready):
+                continue
+            for table in fs.listStatus(self._file(f"{run}/new")[1]):
+                name = table.getPath().getName()
+                live = self.star_path(name)[len(self.root) + 1:] if name in schemas.STAR_SCHEMAS else name
+                for partition in fs.listStatus(table.getPath()):
+                    if not partition.isDirectory():
+                        continue
+                    part = partition.getPath().getName()
+                    (_, target), (_, old) = self._file(f"{live}/{part}"), self._file(f"{run}/old/{name}/{part}")
+                    if fs.exists(target):
+                        self._move(fs, target, old)
+                    self._move(fs, partition.getPath(), target)
+            self._move(fs, ready, self._file(f"{run}/_done")[1])
+
+    @staticmethod
+    def _move(fs, source, target) -> None:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
     def swap_generation(self, generation: int) -> None:
         """Point readers at star generation ``generation`` in one step.
 
@@ -199,6 +261,7 @@ class Warehouse:
                     raise TimeoutError(f"another star load holds {lock_path}; delete the file if that load was killed")
                 time.sleep(poll_seconds)
             try:
+                self._finish_replacing()
                 yield
             finally:
                 fs.delete(p, False)
