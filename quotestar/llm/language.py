@@ -162,6 +162,12 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts labelled ``und``; a text may be in any number of languages."""
-    found = identify(docs, learn(docs), into="found language")
+    """``docs`` without texts labelled ``und``; a text may be in any number of languages.
+
+    If no row says its language, none can be learned, and all texts stay.
+    """
+    model = learn(docs)
+    if not model["names"]:
+        return docs
+    found = identify(docs, model, into="found language")
     return found.where(F.col("found language.lang_pred") != UNKNOWN).select(*docs.columns)

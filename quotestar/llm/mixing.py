@@ -113,15 +113,16 @@ def _dot(posterior: Column, by: np.ndarray) -> Column:
     return sum((F.get(posterior, F.lit(k)) * float(v) for k, v in enumerate(by)), F.lit(0.0))
 
 
-def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float]) -> Column:
-    """The rate of a row as an expression over its ``posterior``.
+def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float], within: str = "") -> Column:
+    """The rate of a row as an expression over its ``posterior``, a field of the struct ``within`` if that is given.
 
     Minimises the squared relative distance of each domain's expected tokens from its
     target, over rates of zero or more, from rates of one.  The targets are shares of all tokens.  A round
     sums one number per domain over the table; nothing else leaves the executors.
     """
+    tokens, posterior = (F.col(within)[c] if within else F.col(c) for c in ("tokens", "posterior"))
     total = lambda rate: np.array([x or 0.0 for x in members.agg(
-        *[F.sum(F.col("tokens") * rate * F.get("posterior", F.lit(k))) for k in range(len(names))]).first()])
+        *[F.sum(tokens * rate * F.get(posterior, F.lit(k))) for k in range(len(names))]).first()])
     rate = F.lit(1.0)
     now = total(rate) if names else np.zeros(0)
     if not now.sum():
@@ -132,7 +133,7 @@ def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float]) -
         step = (now - want) / unit
         if np.abs(now - want).max() < 1e-3 * want.sum():
             break
-        rate = F.greatest(F.lit(0.0), rate - _dot(F.col("posterior"), step))
+        rate = F.greatest(F.lit(0.0), rate - _dot(posterior, step))
         now = total(rate)
     return rate
 
@@ -151,6 +152,14 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     ).alias("posterior"), fit_rates(members, model["names"], targets).alias("rate"))
 
 
+def with_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """``docs`` with the ``rate`` that ``mix`` gives each row, in place of a column of that name."""
+    model = learn_domains(labelled)
+    members = stored(domain_posteriors(docs, model, into="document membership"), "mixed-documents")
+    rate = fit_rates(members, model["names"], targets, within="document membership")
+    return members.select(*[c for c in docs.columns if c != "rate"], rate.alias("rate"))
+
+
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of the labelled documents with their domain: toxic, else good or poor."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
