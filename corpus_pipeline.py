@@ -29,8 +29,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each document the rate at which the mixture takes it."""
-    return mixing.mix(docs, mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels")))
+    """Adds the rate at which the mixture takes each document."""
+    return mixing.with_rates(docs, mixing.labelled_domains(docs, read_table(spark, sf_dir, "labels")))
 
 
 STAGES = [
