@@ -163,11 +163,12 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     # Where texts meet: the hashes that several of them are searched under.
     under = distinct.select("same", "id", "n", F.explode("keys").alias("key"))
     shared = under.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("least")).where("texts > 1")
-    met = under.join(shared, "key").select("same", "id", "n", "key", "least", (F.col("texts") > COMMON).alias("common"))
-    crowded = (met.where("common").groupBy("same", "n").count()
-               .where((F.col("count") > SPARE_KEYS) | (4 * F.col("count") >= 3 * F.col("n")))
-               .select("same", F.lit(True).alias("crowded")))
-    met = stored(met.join(crowded, "same", "left").where("not common or crowded").drop("n", "common", "crowded"), "meetings")
+    # One row per text holds its meetings, KEYS at most, so that the common ones are judged together.
+    meetings = under.join(shared, "key").groupBy("same", "id", "n").agg(
+        F.collect_list(F.struct("key", "least", (F.col("texts") > COMMON).alias("common"))).alias("met"))
+    common = F.size(F.filter("met", lambda m: m["common"]))
+    crowded = (common > SPARE_KEYS) | (4 * common >= 3 * F.col("n"))
+    met = stored(meetings.select("same", "id", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
 
     # Most links: every text against the least text it meets most often.
     sets = described.select("same", "n", "counts", "shingles").dropDuplicates(["same"])
