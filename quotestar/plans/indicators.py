@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,28 +130,6 @@ def moving_averages(star: DataFrame, spans=(20, 50, 200)) -> DataFrame:
     return star.select("company_name", "trade_date", "close_price", *cols)
 
 
-def _ema_group(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date")
-        pdf["ema_20"] = pdf["close_price"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf
-    return run
-
-
-def exponential_moving_average(star: DataFrame, span: int = 20) -> DataFrame:
-    """A ``span``-bar EMA of the close seeded with each company's first close.
-
-    The recursion is sequential in each company's rows, which built-in window
-    functions cannot express, so it runs as a grouped pandas function; a
-    group is one company's bars, at most one per trading date.
-    """
-    alpha = 2.0 / (span + 1)
-    rows = star.select("company_name", "trade_date", "close_price")
-    return rows.groupBy("company_name").applyInPandas(
-        _ema_group(alpha), "company_name string, trade_date date, close_price double, ema_20 double"
-    )
-
-
 def rolling_volatility(returns: DataFrame, n: int = 20, periods_per_year: int = 252) -> DataFrame:
     """Annualised sample standard deviation of the latest ``n`` adjusted returns, null before ``n``."""
     rows = returns.where(F.col("adj_return").isNotNull()).select("company_name", "trade_date", "adj_return")

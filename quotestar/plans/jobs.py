@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar.operators import merge, transform
-from quotestar.plans import audits, indicators, ingest, reports, star, upkeep, workflows
+from quotestar.plans import audits, indicators, ingest, peers, reports, signals, star, upkeep, workflows
 from quotestar.sources.landed import MarketInputs, read_inputs
 from quotestar.sources.warehouse import Warehouse
 from quotestar.sources.workspace import new_work_dir
@@ -517,7 +517,17 @@ def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exponential_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """20-bar exponential moving average of the close."""
-    return indicators.exponential_moving_average(star_rows(spark, folder), 20)
+    return signals.exponential_moving_average(star_rows(spark, folder), 20)
+
+
+def technical_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving-average convergence, relative strength and Bollinger bands of every company's closes."""
+    return signals.technical_indicators(star_rows(spark, folder))
+
+
+def company_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five companies whose returns moved most like each company's own in 2026."""
+    return peers.company_peers(daily_returns(spark, folder).where(F.year("trade_date") == 2026))
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:

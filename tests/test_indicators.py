@@ -62,7 +62,7 @@ def test_daily_returns_and_moving_averages(rows):
 def test_ema_recursion(rows):
     df, data = rows
     got = {(r["company_name"], r["trade_date"]): r["ema_20"]
-           for r in indicators.exponential_moving_average(df).collect()}
+           for r in signals.exponential_moving_average(df).collect()}
     a = 2 / 21
     for company, series in _series(data).items():
         ema = None
