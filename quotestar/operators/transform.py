@@ -87,19 +87,19 @@ def wide_to_long(wide: DataFrame, date_col: str = "quote_date") -> DataFrame:
     """Unpivot a wide response (one bar struct per ticker column) to one row per date and column.
 
     Values are kept raw, NaN included; a null struct gives six nulls, and a field
-    that the response lacks is null.  The
-    unpivot is a single projection of every row, with no shuffle.
+    that a ticker's struct lacks is null.  The
+    rows are made without a shuffle.
     """
+    def whole_bar(c: str) -> F.Column:
+        given = wide.schema[c].dataType.names
+        return F.struct(F.lit(c).alias("ticker"), *[(F.col(c)[m] if m in given else F.lit(None)).cast("double").alias(m)
+                                                    for m in schemas.MEASURES_LANDED])
+
     value_cols = [c for c in wide.columns if c != date_col]
-    given = wide.schema[value_cols[0]].dataType.names if value_cols else []
-    out_cols = [F.col(date_col).alias("date_text"), "ticker"] + [
-        (F.col(f"bar.{m}") if m in given else F.lit(None)).cast("double").alias(m) for m in schemas.MEASURES_LANDED
-    ]
     if not value_cols:
         return wide.select(F.col(date_col).alias("date_text"), F.lit(None).cast("string").alias("ticker"),
                            *[F.lit(None).cast("double").alias(m) for m in schemas.MEASURES_LANDED]).limit(0)
-    long = wide.unpivot(date_col, value_cols, "ticker", "bar")
-    return long.select(*out_cols)
+    return wide.select(F.col(date_col).alias("date_text"), F.inline(F.array(*map(whole_bar, value_cols))))
 
 
 def wide_column_name(ticker) -> F.Column:

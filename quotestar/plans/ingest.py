@@ -76,6 +76,11 @@ def scan_bars(bars: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date)
     return keep_requested(bars_between(bars, start, end), tickers)
 
 
+def session_date(wh: Warehouse) -> dt.date:
+    """Today in the session's time zone."""
+    return wh.spark.range(1).select(F.current_date()).first()[0]
+
+
 def extract_increment(inputs: MarketInputs, staging: DataFrame, as_of: dt.date,
                       run_time: dt.datetime | None = None,
                       default_start: dt.date = DEFAULT_START) -> DataFrame:
@@ -116,14 +121,14 @@ def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = Non
 
     The mark is recomputed from staging on every run, so rerunning with the same
     ``as_of`` finds an empty range and appends nothing.  The new load is
-    numbered one above the greatest in staging.  ``as_of`` is today unless given.  With ``drop_empty`` bars whose
+    numbered one above the greatest in staging.  ``as_of`` is the session's current date unless given.  With ``drop_empty`` bars whose
     six measures are all missing are left out and counted.
     """
     wh.refuse_stream_fed()
     staging = wh.read_staging()
     marks = staging.agg(F.max("trade_date").alias("last_date"), F.max("load_id").alias("last_load")).first()
     start = marks["last_date"] + dt.timedelta(days=1) if marks["last_date"] else default_start
-    end = as_of or dt.date.today()
+    end = as_of or session_date(wh)
     load_id = int(marks["last_load"] or 0) + 1
     unparsed = _keep_unparsed(wh, inputs, run_time, load_id)
     if start >= end:
@@ -211,6 +216,16 @@ def ingest_wide_download(wh: Warehouse, inputs: MarketInputs) -> IngestResult:
     return IngestResult(DEFAULT_START, DEFAULT_START, load_id if written else None, written)
 
 
+def ingest_wide_increment(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = None) -> IngestResult:
+    """Stage the rows of a wide response dated after the high-water mark and before ``as_of``, today unless given."""
+    wh.refuse_stream_fed()
+    start, end = compute_range(wh.read_staging(), as_of or session_date(wh))
+    rows = transform_wide_bars(inputs.wide, inputs.universe, inputs.names, inputs.sectors)
+    load_id = wh.next_load_id()
+    written = _stage(wh, rows.where((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end))), load_id)
+    return IngestResult(start, end, load_id if written else None, written)
+
+
 def stage_batches(wh: Warehouse, inputs: MarketInputs, batches: DataFrame | None = None) -> int:
     """Stage the transformed rows of each landed batch b as load b, all in one write.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar.operators import merge, transform
-from quotestar.plans import audits, indicators, ingest, peers, reports, signals, star, upkeep, workflows
+from quotestar.plans import audits, indicators, ingest, peers, refreshes, reports, signals, star, upkeep, workflows
 from quotestar.sources.landed import MarketInputs, read_inputs
 from quotestar.sources.warehouse import Warehouse
 from quotestar.sources.workspace import new_work_dir
@@ -328,15 +328,18 @@ def ticker_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, folder: str) -> tuple[Warehouse, ingest.IngestResult]:
-    """The daily refresh, then a backfill of the lagging tickers over 2000-01-01 .. 2027-01-01 and a star load."""
     wh, _ = _daily_refresh_state(spark, folder)
-    i = inputs(spark, folder)
+    return wh, _backfill(wh, inputs(spark, folder))
+
+
+def _backfill(wh: Warehouse, i: MarketInputs) -> ingest.IngestResult:
+    """Backfill the lagging tickers over 2000-01-01 .. 2027-01-01, then load the star."""
     landed = transform.transform_bars(i.bars, i.universe, i.names, i.sectors)
     # Pinned before the backfill writes to staging, which the report reads.
     lagging = audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker").checkpoint()
     result = ingest.backfill_tickers(wh, i, lagging, dt.date(2000, 1, 1), DEFAULT_AS_OF)
     star.load_star(wh)
-    return wh, result
+    return result
 
 
 def backfill_tickers(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +355,19 @@ def compact_staging(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.compact_staging(_backfilled(spark, folder)[0])
 
 
+def star_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of four star loads: two daily ones, a replay, and one after a backfill."""
+    wh, _ = _daily_refresh_state(spark, folder)
+    workflows.replay_run(wh, inputs(spark, folder), RUN_DAYS[1])
+    _backfill(wh, inputs(spark, folder))
+    return star.star_load_audit(wh)
+
+
+def quality_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh that loads only bars which pass every quality rule; per batch, what became of its rows."""
+    return refreshes.quality_gated_refresh(fresh_warehouse(spark, "gated"), inputs(spark, folder), DEFAULT_AS_OF)
+
+
 def restate_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the facts of a full star load up to the latest delivery of each bar; closes before and after."""
     wh = fresh_warehouse(spark, "restate")

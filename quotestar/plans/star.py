@@ -11,6 +11,8 @@ nothing else, trading completeness for speed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ _LEDGER = T.StructType(
 )
 
 
+_AUDIT = ("star_load_id bigint, step_no int, table_name string, rows_inserted bigint, rows_after bigint, "
+          "staging_loads array<bigint>, finished_at timestamp")
+
+
 def _order(key: str, in_load_order: bool) -> list:
     """Key order of new members: the natural key, or first by the load that brought them."""
     return ["first_load", key] if in_load_order else [key]
@@ -87,9 +93,47 @@ def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None =
     return wh.append_star("fact_prices", facts, generation)
 
 
+class _Steps(dict):
+    """Rows inserted per table, and when each step ended."""
+
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.ended: dict = {}
+
+    def __setitem__(self, table: str, rows: int) -> None:
+        super().__setitem__(table, rows)
+        self.ended[table] = dt.datetime.now(dt.timezone.utc)
+
+
+def star_load_audit(wh: Warehouse) -> DataFrame:
+    """Per star load and step: the rows inserted, the table's size after it, and the staging loads read for the first time."""
+    return wh.read_table("star_load_audit", _AUDIT)
+
+
+def _audit(wh: Warehouse, steps: list[_Steps], read: list[list[int]]) -> None:
+    """Record completed star loads; ``read`` has the staging loads that each of them read."""
+    past = star_load_audit(wh).groupBy("table_name").agg(
+        F.max("star_load_id").alias("last"), F.max_by("rows_after", "star_load_id").alias("rows"),
+        F.array_distinct(F.flatten(F.collect_list("staging_loads"))).alias("loads")).collect()
+    number = max((r["last"] for r in past), default=0)
+    known = {load for r in past for load in r["loads"]}
+    sizes = {r["table_name"]: r["rows"] for r in past}
+    for t in STAR_STEPS:
+        if t not in sizes:  # the first record counts what there was before
+            sizes[t] = wh.read_star(t).count() - sum(s.get(t, 0) for s in steps)
+    rows = []
+    for counts, loads in zip(steps, read):
+        number, new = number + 1, sorted(set(loads) - known)
+        known.update(new)
+        for n, t in enumerate(STAR_STEPS, 1):
+            sizes[t] += counts.get(t, 0)
+            rows.append((number, n, t, int(counts.get(t, 0)), int(sizes[t]), new, counts.ended.get(t) or dt.datetime.now(dt.timezone.utc)))
+    wh.write_table("star_load_audit", wh.spark.createDataFrame(rows, _AUDIT).coalesce(1))
+
+
 def _run_steps(wh: Warehouse, src: DataFrame, steps, generation, numbering,
-               in_load_order: bool = False) -> dict:
-    counts = {}
+               in_load_order: bool = False, added_by: int | None = None) -> _Steps:
+    counts = _Steps()
     for step in steps:
         if step == "dim_sector":
             counts[step] = load_dim_sector(wh, src, generation, in_load_order)
@@ -98,7 +142,7 @@ def _run_steps(wh: Warehouse, src: DataFrame, steps, generation, numbering,
         elif step == "dim_date":
             counts[step] = load_dim_date(wh, src, generation, numbering, in_load_order)
         elif step == "fact_prices":
-            counts[step] = load_fact_prices(wh, src, generation)
+            counts[step] = load_fact_prices(wh, src, generation, added_by=added_by)
         else:
             raise ValueError(f"unknown star step {step!r}")
     return counts
@@ -117,9 +161,11 @@ def load_star(wh: Warehouse, staging: DataFrame | None = None, steps=STAR_STEPS,
         whole = staging is None
         src = wh.read_staging() if whole else staging
         newest = src.agg(F.max("load_id")).first()[0] if whole else None
-        counts = _run_steps(wh, src, steps, generation, numbering)
-        if whole and tuple(steps) == STAR_STEPS and newest is not None and generation is None:
-            _record(wh, int(newest))
+        counts = _run_steps(wh, src, steps, generation, numbering, added_by=newest)
+        if whole and tuple(steps) == STAR_STEPS and generation is None:
+            if newest is not None:
+                _record(wh, int(newest))
+            _audit(wh, [counts], [wh.staged_loads()])
     return counts
 
 
@@ -171,6 +217,7 @@ def load_star_new_loads(wh: Warehouse) -> dict:
         staging = wh.read_staging()
         done, company_mark, newest = _ledger(wh, staging)
         if newest is None or newest <= done:
+            _audit(wh, [_Steps()], [[]])
             return {t: 0 for t in STAR_STEPS}
         fresh = staging.where(F.col("load_id") > F.lit(done))
         counts = _run_steps(wh, fresh, STAR_STEPS[:3], None, "iso", in_load_order=True)
@@ -183,6 +230,7 @@ def load_star_new_loads(wh: Warehouse) -> dict:
         years = [r[0] for r in candidates.where(F.col("trade_date").isNotNull()).select(F.year("trade_date")).distinct().collect()]
         counts["fact_prices"] = load_fact_prices(wh, candidates, years=years, added_by=newest) if years else 0
         _record(wh, newest, None if counts["dim_company"] else company_mark)
+        _audit(wh, [counts], [[n for n in wh.staged_loads() if n <= newest]])
     return counts
 
 
@@ -197,7 +245,7 @@ class SuccessiveLoads:
     """
 
     def __init__(self, wh: Warehouse):
-        self.wh = wh
+        self.wh, self.loaded = wh, []
 
     def __enter__(self) -> SuccessiveLoads:
         self._lock = self.wh.star_lock()
@@ -245,7 +293,7 @@ class SuccessiveLoads:
 
     def load(self, load_id: int) -> tuple[dict, list]:
         """Carry one staging load into the star; rows inserted per table and the months it touched."""
-        wh, counts = self.wh, dict.fromkeys(STAR_STEPS, 0)
+        wh, counts = self.wh, _Steps(dict.fromkeys(STAR_STEPS, 0))
         fresh = wh.read_load(load_id)
         brings = self._survey(fresh)
         if brings["sectors"]:
@@ -272,11 +320,15 @@ class SuccessiveLoads:
             counts["fact_prices"] = load_fact_prices(wh, candidates, years=years, added_by=load_id)
         self.last = max(self.last, load_id)
         self.company_mark = self.top_company
+        self.loaded.append((counts, [load_id]))
         return counts, sorted(months)
 
     def done(self) -> None:
         """Record that the loads so far are fully in the star, with all that is kept beside it."""
         _record(self.wh, self.last, self.company_mark)
+        if self.loaded:
+            _audit(self.wh, *map(list, zip(*self.loaded)))
+        self.loaded = []
 
 
 def load_star_incremental(wh: Warehouse) -> dict:
@@ -290,9 +342,10 @@ def load_star_incremental(wh: Warehouse) -> dict:
         staging = wh.read_staging()
         done, company_mark, newest = _ledger(wh, staging)
         fresh = staging.where(F.col("load_id") > F.lit(done))
-        counts = _run_steps(wh, fresh, STAR_STEPS, None, "iso")
+        counts = _run_steps(wh, fresh, STAR_STEPS, None, "iso", added_by=newest)
         if newest is not None and newest > done:
             _record(wh, newest, company_mark)  # older rows of new companies are still unread
+        _audit(wh, [counts], [[n for n in wh.staged_loads() if n > done]])
     return counts
 
 

@@ -120,6 +120,12 @@ class Warehouse:
                              self.staging_path)
         return rows.select(*schemas.STAGING_COLUMNS)
 
+    def staged_loads(self) -> list[int]:
+        """The numbers of the loads in staging, by its folders."""
+        fs, staging = self._file(self.staging_name)
+        names = [f.getPath().getName() for f in fs.listStatus(staging)] if fs.exists(staging) else []
+        return sorted(int(n.partition("=")[2]) for n in names if n.startswith("load_id="))
+
     def next_load_id(self) -> int:
         """One more than the greatest load_id in staging, 1 when it is empty."""
         row = self.read_staging().agg(F.max("load_id").alias("m")).first()

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from quotestar.plans import audits, indicators, reports
+from quotestar.plans import audits, indicators, reports, signals
 
 START = dt.date(2023, 12, 25)
 
