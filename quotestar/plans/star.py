@@ -264,23 +264,21 @@ class SuccessiveLoads:
     def __exit__(self, *exc) -> None:
         self._lock.__exit__(None, None, None)
 
-    def _survey(self, fresh: DataFrame):
-        """What a load brings: the number of rows with unknown sectors or companies, and its dates.
+    def survey(self, staged: DataFrame) -> dict[int, dict]:
+        """Per load in ``staged``: its dates, and whether it is the first to bring an unknown sector or company.
 
         The calendar bounds the dates, so they fit on the driver.
         """
-        def known(table, column, name):
-            return self.wh.read_star(table).select(F.col(column).alias(name), F.lit(True).alias(f"has_{name}"))
-
-        rows = fresh.select("sector", "company_name", "trade_date").distinct() \
-            .join(known("dim_sector", "sector_name", "sector"), "sector", "left") \
-            .join(known("dim_company", "company_name", "company_name"), "company_name", "left")
-        return rows.agg(
-            F.count_if(F.col("sector").isNotNull() & F.col("has_sector").isNull()).alias("sectors"),
-            F.count_if(F.col("company_name").isNotNull() & F.col("sector").isNotNull()
-                       & F.col("has_company_name").isNull()).alias("companies"),
-            F.collect_set("trade_date").alias("dates"),
-        ).first()
+        def first_loads(rows: DataFrame, column: str, table: str, name: str) -> DataFrame:
+            members = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(name)).agg(F.min("load_id").alias("load_id"))
+            return members.join(self.wh.read_star(table).select(name), name, "left_anti").select("load_id").distinct()
+
+        known_sector = staged.where(F.col("sector").isNotNull())
+        found = staged.groupBy("load_id").agg(F.collect_set("trade_date").alias("dates")) \
+            .join(first_loads(staged, "sector", "dim_sector", "sector_name").withColumn("sectors", F.lit(True)), "load_id", "left") \
+            .join(first_loads(known_sector, "company_name", "dim_company", "company_name").withColumn("companies", F.lit(True)),
+                  "load_id", "left")
+        return {r["load_id"]: r.asDict() for r in found.collect()}
 
     def _add_dates(self, dates: list) -> int:
         """Add dates that the dimension lacks, numbered in date order."""
@@ -291,11 +289,14 @@ class SuccessiveLoads:
         self.dates.update(dates)
         return self.wh.append_star("dim_date", merge.with_date_attributes(rows))
 
-    def load(self, load_id: int) -> tuple[dict, list]:
-        """Carry one staging load into the star; rows inserted per table and the months it touched."""
+    def load(self, load_id: int, brings: dict | None = None) -> tuple[dict, list]:
+        """Carry one staging load into the star; rows inserted per table and the months it touched.
+
+        ``brings`` is what ``survey`` found for it, if several loads were surveyed at once.
+        """
         wh, counts = self.wh, _Steps(dict.fromkeys(STAR_STEPS, 0))
         fresh = wh.read_load(load_id)
-        brings = self._survey(fresh)
+        brings = brings or self.survey(fresh).get(load_id) or {"sectors": None, "companies": None, "dates": []}
         if brings["sectors"]:
             counts["dim_sector"] = load_dim_sector(wh, fresh)
         if brings["companies"]:

@@ -63,10 +63,12 @@ class StarLoader:
         aside = self.wh.set_aside_loads(
             transform_with_members(df, self.members).withColumn("load_id", F.col("batch_id")))
         with star.SuccessiveLoads(self.wh) as loads, ThreadPoolExecutor(max_workers=1) as follower:
-            following = None
+            following, brings = None, loads.survey(self.wh.read_table(aside, schemas.STAGING))
+            for begun in self.wh.staged_loads():  # a load that is there in part is surveyed whole
+                brings.pop(begun, None)
             for batch_id in ids:
                 self.wh.admit_load(aside, batch_id, epoch_id)
-                _, months = loads.load(batch_id)
+                _, months = loads.load(batch_id, brings.get(batch_id))
                 if following is not None:
                     following.result()
                 if self.on_loaded is not None:

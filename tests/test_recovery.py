@@ -46,6 +46,17 @@ def test_a_batch_in_two_parts_is_staged_and_loaded_whole(spark, inputs):
         ingest.ingest_bars(split, inputs)
 
 
+def test_a_second_part_with_other_years_repeats_no_fact(spark, inputs):
+    first = inputs.bars.where("batch_id = 1 and (bar_date like '2024%' or bar_date like '2026%')")
+    wh = Warehouse(spark, new_work_dir(spark, "years"))
+    loader = StarLoader(wh, inputs.universe, inputs.names, inputs.sectors)
+    for epoch, year in enumerate(("2024", "2026")):
+        loader(first.where(f"bar_date like '{year}%'"), epoch)
+    facts = wh.read_star("fact_prices")
+    assert facts.count() == facts.select("date_sk", "company_sk").distinct().count() > 0
+    assert facts.select("trade_year").distinct().count() == 2
+
+
 def test_a_replay_repairs_an_overview_that_was_never_written(spark, inputs):
     batch = inputs.bars.where("batch_id = 2")
     stopped = Warehouse(spark, new_work_dir(spark, "stopped"))
