@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestar.llm import hashing
@@ -79,7 +79,8 @@ def _described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["n", "same", "keys", "counts", "shingles"])
 
 
-def _alike(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
+def _alike(shared: np.ndarray | Column | int, a: np.ndarray | Column | int,
+           b: np.ndarray | Column | int) -> np.ndarray | Column | bool:
     """Whether sets of sizes a and b with so many shared members have a similarity of 0.75."""
     return 100 * shared >= 75 * (a + b - shared)
 
@@ -127,7 +128,7 @@ def _open_members(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.zeros(len(m), bool)
         for i, near in _candidates(m):
             found[i] = found[near] = True
-        out.append(m.loc[found, ["block", "own", "within", "id", "component"]])
+        out.append(m.loc[found, ["block", "own", "within", "row", "id", "component"]])
     return pd.concat(out)
 
 
@@ -156,42 +157,47 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     have a Jaccard similarity of 0.75 or more.  Null and empty texts and rows with a null key link with nothing.
     Equal sets are searched as one.  Sets are compared by 32-bit hashes of their shingles.
     """
-    described = stored(docs.select(F.col(key).alias("id"), F.pandas_udf(_described, _SET)(F.col(text)).alias("d")).select("id", "d.*"), "shingles")
+    described = stored(docs.select(F.col(key).alias("id"), F.pandas_udf(_described, _SET)(F.col(text)).alias("d"))
+                       .select(F.monotonically_increasing_id().alias("row"), "id", "d.*"), "shingles")
+    # One row stands for all rows with the same set; from here on its number names the set.
     distinct = stored(described.where("n > 0 and id is not null").groupBy("same").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")), "distinct-sets")
+        F.min(F.struct("id", "row")).alias("one"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+        .select("same", "one.*", "n", "keys"), "distinct-sets")
 
     # Where texts meet: the hashes that several of them are searched under.
-    under = distinct.select("same", "id", "n", F.explode("keys").alias("key"))
+    under = distinct.select("row", "id", "n", F.explode("keys").alias("key"))
     shared = under.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("least")).where("texts > 1")
     # One row per text holds its meetings, KEYS at most, so that the common ones are judged together.
-    meetings = under.join(shared, "key").groupBy("same", "id", "n").agg(
+    meetings = under.join(shared, "key").groupBy("row", "id", "n").agg(
         F.collect_list(F.struct("key", "least", (F.col("texts") > COMMON).alias("common"))).alias("met"))
     common = F.size(F.filter("met", lambda m: m["common"]))
     crowded = (common > SPARE_KEYS) | (4 * common >= 3 * F.col("n"))
-    met = stored(meetings.select("same", "id", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
-
-    # Most links: every text against the least text it meets most often.
-    sets = described.select("same", "n", "counts", "shingles").dropDuplicates(["same"])
-    best = (met.where("id != least").groupBy("same", "id", "least").count()
-            .groupBy("same", "id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("near")))
-    near = distinct.select(F.col("id").alias("near"), F.col("same").alias("near_same"))
-    pairs = best.join(near, "near").join(sets.select("same", "n", "shingles"), "same").join(
-        sets.select(F.col("same").alias("near_same"), F.col("n").alias("near_n"), F.col("shingles").alias("near_shingles")),
-        "near_same")
+    met = stored(meetings.select("row", "id", "n", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
+
+    # Most links: every text against the least text it meets most often.  Pairs that meet seldom or differ much in size are
+    # left to the search below.
+    best = (met.where("id != least").groupBy("row", "id", "n", "least").count()
+            .groupBy("row", "id", "n").agg(F.max(F.struct("count", (-F.col("least")).alias("near"))).alias("best"))
+            .where((F.col("best.count") > SPARE_KEYS) | (F.col("n") < KEYS))
+            .select("row", "id", "n", (-F.col("best.near")).alias("near")))
+    near = distinct.select(F.col("id").alias("near"), F.col("row").alias("near_row"), F.col("n").alias("near_n"))
+    sets = described.select("row", "shingles")
+    pairs = (best.join(near, "near").where(_alike(F.least("n", "near_n"), F.col("n"), F.col("near_n")))
+             .join(sets, "row").join(sets.toDF("near_row", "near_shingles"), "near_row"))
     links = stored(pairs.where(F.pandas_udf(_linked, "boolean")("n", "shingles", "near_n", "near_shingles")).select(
         F.col("id").alias("a"), F.col("near").alias("b")), "text-links")
     component = connected_components(links)
 
     # The other links: where texts of several components still meet.
-    placed = (met.select("same", "id", "key").join(component, "id", "left")
-              .select("same", "id", "key", F.coalesce("component_id", "id").alias("component")))
+    placed = (met.select("row", "id", "n", "key").join(component, "id", "left")
+              .select("row", "id", "n", "key", F.coalesce("component_id", "id").alias("component")))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-    blocks = paired_parts(placed.join(open_keys, "key"), ["key"], "same", PART).drop("key")
-    blocks = stored(blocks.join(sets.select("same", "n", "counts"), "same"), "text-blocks")
+    blocks = paired_parts(placed.join(open_keys, "key"), ["key"], "row", PART).drop("key")
+    blocks = stored(blocks.join(described.select("row", "counts"), "row"), "text-blocks")
     in_groups = lambda rows: rows.withColumn("group", F.pmod("block", F.lit(max(1, rows.count() // ROWS)))).groupBy("group")
     still = stored(in_groups(blocks).applyInPandas(
-        _open_members, "block bigint, own bigint, within boolean, id bigint, component bigint"), "open-texts")
-    still = stored(still.join(distinct.select("id", "same"), "id").join(sets, "same"), "open-sets")
+        _open_members, "block bigint, own bigint, within boolean, row bigint, id bigint, component bigint"), "open-texts")
+    still = stored(still.join(described.select("row", "n", "counts", "shingles"), "row"), "open-sets")
     more = stored(in_groups(still).applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
     component = connected_components(links.union(more)) if not more.isEmpty() else component
 
