@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,9 +47,14 @@ STEPS = 300
 _PURPOSE_OF = {word: i for i, words in enumerate(PURPOSES.values()) for word in words.split()}
 _TEXT = ["heading", "paragraph", "item", "links", "short", "long", "sentence", "rights", "first", "any"]
 FEATURES = [*PURPOSES, *_TEXT]
-_BODY = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Comments and declarations, or a tag with its name and attributes.  As in browsers, a quote counts only where a value begins, and
+#: what the page leaves open reaches to its end, so that no part is scanned twice.
+_BODY = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+"
+    r"(?:\s*+=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+)?+)?+)*+)(?:>|\Z)", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in ("script", "style", "textarea", "title")}
 
 
 def _purposes(tag: str, attributes: str) -> frozenset[int]:
@@ -61,22 +67,40 @@ def _purposes(tag: str, attributes: str) -> frozenset[int]:
 
 def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
     """(text, features) of every block with text, in page order."""
-    blocks, pieces, linked, stack = [], [], 0, []
-    hidden, at = 0, 0
+    blocks, pieces, linked, hidden, at = [], [], 0, 0, 0
+    # Open elements, each with the tags and purposes of itself and all around it, and how often each tag is open.
+    stack, opened = [], Counter()
+
+    def enter(name: str, own: frozenset[int]) -> None:
+        nonlocal hidden
+        _, tags, found = stack[-1] if stack else ("", frozenset(), frozenset())
+        if 0 in found:
+            own -= {2}  # the heading part of an article belongs to it
+        stack.append((name, tags if name in tags else tags | {name}, found if own <= found else found | own))
+        opened[name] += 1
+        hidden += name in HIDDEN_TAGS
+
+    def leave() -> None:
+        nonlocal hidden
+        name = stack.pop()[0]
+        opened[name] -= 1
+        hidden -= name in HIDDEN_TAGS
+
+    def start_body() -> None:
+        nonlocal hidden
+        hidden = 0
+        stack.clear()
+        opened.clear()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            tags = {tag for tag, _ in stack}
-            found = set().union(*(p for _, p in stack))
-            if 0 in found and 2 in found and next(i for i, (_, p) in enumerate(stack) if 0 in p) < next(
-                    i for i, (_, p) in enumerate(stack) if 2 in p):
-                found.discard(2)  # the heading part of an article belongs to it
+            _, tags, found = stack[-1] if stack else ("", frozenset(), frozenset())
             words = text.count(" ") + 1
             tests = [tags & {"h1", "h2", "h3", "h4", "h5", "h6"}, "p" in tags, tags & {"li", "td", "dd", "dt"},
                      2 * linked > len(text), words < 6, words > 25, text[-1] in ".!?…", "©" in text, not blocks, True]
-            blocks.append((text, frozenset(found) | {len(PURPOSES) + i for i, t in enumerate(tests) if t}))
+            blocks.append((text, found | {len(PURPOSES) + i for i, t in enumerate(tests) if t}))
         pieces.clear()
         linked = 0
 
@@ -85,11 +109,10 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
         piece = page[at:tag.start() if tag else len(page)]
         if stack and stack[-1][0] == "head" and (
                 piece.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in HEAD_TAGS):
-            hidden, stack = 0, []
-        if not hidden:
-            if piece:
-                pieces.append(piece)
-                linked += len(piece) if any(t == "a" for t, _ in stack[-4:]) else 0
+            start_body()
+        if piece and not hidden:
+            pieces.append(piece)
+            linked += len(piece) if any(t == "a" for t, *_ in stack[-4:]) else 0
         if not tag:
             break
         at = tag.end()
@@ -101,23 +124,22 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
         elif name == "br":
             pieces.append(" ")
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                hidden -= sum(t in HIDDEN_TAGS for t, _ in stack[depth:])
-                del stack[depth:]
+            if opened[name]:
+                while stack[-1][0] != name:
+                    leave()
+                leave()
         elif name in _RAW_END:
             end = _RAW_END[name].search(page, at)
             at = end.end() if end else len(page)
         elif name not in EMPTY_TAGS and not tag[3].endswith("/"):
-            if name in ("p", "li") and any(t == name for t, _ in stack[-3:]):
+            if name in ("p", "li") and any(t == name for t, *_ in stack[-3:]):
                 while stack[-1][0] != name and stack[-1][0] not in BLOCK_TAGS:
-                    stack.pop()
+                    leave()
                 if stack[-1][0] == name:
-                    stack.pop()
+                    leave()
             if name == "body":
-                hidden, stack = 0, []
-            stack.append((name, _purposes(name, tag[3]) if name not in ("html", "body") else frozenset()))
-            hidden += name in HIDDEN_TAGS
+                start_body()
+            enter(name, _purposes(name, tag[3]) if name not in ("html", "body") else frozenset())
     close()
     return blocks
 

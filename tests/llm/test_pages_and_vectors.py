@@ -2,6 +2,7 @@
 
 import html
 import random
+import time
 
 import numpy as np
 
@@ -41,6 +42,22 @@ def test_body_starts_without_its_tags():
             assert [text for text, _ in page_text.leaf_blocks(head + start + first)] == ["Text here"]
 
 
+def test_quotes_and_open_tags_hide_no_text_and_leave_no_markup():
+    texts = lambda page: [text for text, _ in page_text.leaf_blocks(page)]
+    for tag in ('<p class="x"">', "<p title='a>b' \">", '<p a=b"c>', '<p =">', "<p data-x = 'it\"s' hidden>", "</ x><p/ >", "<!--><p>", "<!x><p>"):
+        assert texts(f"{tag}Hello world</p><p>Next</p>") == ["Hello world", "Next"], tag
+    assert texts("1 < 2 <b>and</b> a<3") == ["1 < 2 and a<3"]
+    assert texts('<p>Kept</p><a href="never closed') == ["Kept"]
+
+
+def test_time_to_read_a_page_grows_with_its_length():
+    # Reading the rest of the page again for every tag would take minutes.
+    for part in ("<a ", '<a x="', "<!", "</script ", "<div>x", "<b></i>", "<title></title "):
+        start = time.monotonic()
+        page_text.leaf_blocks(part * 100_000)
+        assert time.monotonic() - start < 20, part
+
+
 def test_near_vectors_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART", 60)
     rng = np.random.default_rng(2)
