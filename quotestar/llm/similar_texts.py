@@ -25,11 +25,9 @@ WORDS = 5
 #: Least hashes of a set under which it is searched.  Each is shared with a chance of 3 in 4 or more by texts that link, so
 #: a linked pair that shares 8 or fewer of 32 comes up less than once in 100 million pairs.
 KEYS = 32
+#: So no text is searched under the 8 hashes of its own that most texts have, such as those of a passage that many quote: of the 9 or
+#: more that a linked pair shares, the rarest is among the 8 most frequent of neither.
 SPARE_KEYS = 8
-#: A hash that more texts have is common, as in a passage that many quote.  Texts with few common hashes are searched
-#: by their others alone, of which they share some with every text they link to.  In a short text few are less than
-#: three quarters of its hashes, since a link may rest on that many.
-COMMON = 500
 #: Hash groups that shingles are counted in, and vectors under one leaf of the tree.
 GROUPS = 128
 LEAF = 16
@@ -167,18 +165,15 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     # Where texts meet: the hashes that several of them are searched under.
     under = distinct.select("row", "id", "n", F.explode("keys").alias("key"))
     shared = under.groupBy("key").agg(F.count("*").alias("texts"), F.min("id").alias("least")).where("texts > 1")
-    # One row per text holds its meetings, KEYS at most, so that the common ones are judged together.
+    # One row per text holds its meetings, KEYS at most.  Texts of few shingles share three quarters of them, and spare fewer.
     meetings = under.join(shared, "key").groupBy("row", "id", "n").agg(
-        F.collect_list(F.struct("key", "least", (F.col("texts") > COMMON).alias("common"))).alias("met"))
-    common = F.size(F.filter("met", lambda m: m["common"]))
-    crowded = (common > SPARE_KEYS) | (4 * common >= 3 * F.col("n"))
-    met = stored(meetings.select("row", "id", "n", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
+        F.sort_array(F.collect_list(F.struct("texts", "key", "least")), asc=False).alias("met"))
+    spared = F.least(F.lit(SPARE_KEYS), F.ceil(0.75 * F.col("n")) - 1).cast("int")
+    met = stored(meetings.select("row", "id", "n", F.inline(F.slice("met", spared + 1, F.lit(KEYS)))).drop("texts"), "meetings")
 
-    # Most links: every text against the least text it meets most often.  Pairs that meet seldom or differ much in size are
-    # left to the search below.
+    # Most links: every text against the least text it meets most often, unless their sizes rule a link out.
     best = (met.where("id != least").groupBy("row", "id", "n", "least").count()
             .groupBy("row", "id", "n").agg(F.max(F.struct("count", (-F.col("least")).alias("near"))).alias("best"))
-            .where((F.col("best.count") > SPARE_KEYS) | (F.col("n") < KEYS))
             .select("row", "id", "n", (-F.col("best.near")).alias("near")))
     near = distinct.select(F.col("id").alias("near"), F.col("row").alias("near_row"), F.col("n").alias("near_n"))
     sets = described.select("row", "shingles")
@@ -197,8 +192,9 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     in_groups = lambda rows: rows.withColumn("group", F.pmod("block", F.lit(max(1, rows.count() // ROWS)))).groupBy("group")
     still = stored(in_groups(blocks).applyInPandas(
         _open_members, "block bigint, own bigint, within boolean, row bigint, id bigint, component bigint"), "open-texts")
-    still = stored(still.join(described.select("row", "n", "counts", "shingles"), "row"), "open-sets")
-    more = stored(in_groups(still).applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
+    groups = F.pmod("block", F.lit(max(1, still.count() // ROWS)))
+    more = stored(still.join(described.select("row", "n", "counts", "shingles"), "row").groupBy(groups)
+                  .applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
     component = connected_components(links.union(more)) if not more.isEmpty() else component
 
     classes = distinct.join(component, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))

@@ -186,7 +186,6 @@ def _set(text):
 
 
 def test_similar_texts_form_the_components_of_all_pairs(documents, monkeypatch):
-    monkeypatch.setattr(similar_texts, "COMMON", 20)
     monkeypatch.setattr(similar_texts, "PART", 30)
     rng, rows = random.Random(5), []
     passage = _words(rng, 60)
@@ -219,8 +218,7 @@ def test_similar_texts_form_the_components_of_all_pairs(documents, monkeypatch):
     assert similar_texts.link_texts(docs.limit(0)).count() == 0
 
 
-def test_short_texts_of_common_shingles_still_link(documents, monkeypatch):
-    monkeypatch.setattr(similar_texts, "COMMON", 20)
+def test_short_texts_of_common_shingles_still_link(documents):
     notice = "all rights are reserved by us".split()
     rows = [(i, " ".join(notice + [f"a{i}", f"b{i}", f"c{i}"])) for i in range(100, 140)]
     rows += [(1, " ".join(notice + ["a100", "b100"])), (2, " ".join(notice)), (3, " ".join(notice[:5] + ["x"]))]
