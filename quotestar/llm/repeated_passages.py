@@ -2,7 +2,8 @@
 
 Every start of a passage goes to the bucket of the least hash inside the passage, so equal passages
 meet there, and neighbouring starts travel together as one stretch of text.  In the suffix order of a
-bucket, the previous and next smaller positions give each start its earlier copies.
+bucket, the previous and next smaller positions give the longest string at each start that also stands earlier.
+A start whose longest previous factor fills a whole passage is a later copy.
 """
 
 from __future__ import annotations
@@ -75,11 +76,13 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _suffix_order(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts in the order of the ``LENGTH`` bytes that follow, and which of them equal the one before."""
+    """The starts in the order of the ``LENGTH`` bytes that follow, and how many of them each shares with the one before."""
     padded = np.concatenate((joined, np.zeros(8, np.uint8)))
     rank = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(joined)].copy().view(">u8").ravel()
     rank, known = np.unique(rank, return_inverse=True)[1], 8
+    ranks = [(1, joined)]
     while known < LENGTH:  # ranks by the next bytes from the ranks of three parts
+        ranks.append((known, rank))
         step = min(known, -(-(LENGTH - known) // 2))
         at = np.minimum(np.arange(len(rank))[:, None] + [0, step, 2 * step], len(rank) - 1)
         if known + 2 * step >= LENGTH:
@@ -90,19 +93,49 @@ def _suffix_order(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
         if 3 * bits > 63:  # a third rank does not fit beside two
             pair = np.unique(pair, return_inverse=True)[1]
         rank, known = np.unique((pair << bits) | c, return_inverse=True)[1], known + 2 * step
-    order = np.lexsort((starts, rank))
-    return starts[order], np.diff(rank[order], prepend=-1) == 0
+    order = starts[np.lexsort((starts, rank))]
 
+    shared = np.zeros(len(order), np.int64)
+    a, b = order[:-1], order[1:]
+    wider = LENGTH + 1
+    for width, rank in reversed(ranks):  # equal ranks are equal bytes, from the widest down
+        for _ in range((wider - 1) // width):
+            at = shared[1:]
+            fits = at + width <= LENGTH
+            same = rank[np.where(fits, a + at, 0)] == rank[np.where(fits, b + at, 0)]
+            shared[1:] += width * (fits & same)
+        wider = width
+    return order, shared
 
-def _has_smaller(positions: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Whether the nearest smaller position before each place lies in its run of equal passages."""
-    start = np.maximum.accumulate(np.where(equal, 0, np.arange(len(equal))))
-    before = np.arange(len(positions)) - 1
+
+def _smaller_before(positions: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in suffix order, the place of the nearest smaller position before it, and the bytes shared with that.
+
+    Places that share nothing with any smaller position before them get 0 bytes.
+    """
+    before, length = np.arange(len(positions)) - 1, shared.copy()
+    going = np.arange(len(positions))
     while True:
-        skip = (before >= start) & (positions[before] > positions)
-        if not skip.any():
-            return before >= start
-        before[skip] = before[before[skip]]
+        going = going[length[going] > 0]
+        going = going[positions[before[going]] > positions[going]]
+        if not len(going):
+            return before, length
+        through = before[going]
+        length[going], before[going] = np.minimum(length[going], length[through]), before[through]
+
+
+def _previous_factors(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts in suffix order, the longest previous factor of each, and a start that it is copied from.
+
+    That factor is the longest string, ``LENGTH`` bytes at most, that also begins at an earlier start.  The nearest smaller
+    positions before and after a start in suffix order share the most with it.
+    """
+    order, shared = _suffix_order(joined, starts)
+    before, length = _smaller_before(order, shared)
+    after, length_after = _smaller_before(order[::-1], np.concatenate((shared[:1], shared[:0:-1])))
+    after, length_after = len(order) - 1 - after[::-1], length_after[::-1]
+    source = np.where(length >= length_after, before, after)
+    return order, np.maximum(length, length_after), order[np.clip(source, 0, len(order) - 1)]
 
 
 def _copies(rows: pd.DataFrame, keep_first: bool) -> pd.DataFrame:
@@ -112,15 +145,11 @@ def _copies(rows: pd.DataFrame, keep_first: bool) -> pd.DataFrame:
     begin = np.cumsum(lengths) - lengths
     n = lengths - LENGTH + 1
     starts = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    order, equal = _suffix_order(np.frombuffer(b"".join(rows["bytes"]), np.uint8), starts)
-    earlier = _has_smaller(order, equal)
-    if not keep_first:
-        turned = np.concatenate((equal[1:], [False]))[::-1]
-        earlier |= _has_smaller(order[::-1], turned) | equal | turned[::-1]
-    else:
-        earlier |= _has_smaller(order[::-1], np.concatenate((equal[1:], [False]))[::-1])[::-1]
+    order, factor, source = _previous_factors(np.frombuffer(b"".join(rows["bytes"]), np.uint8), starts)
     found = np.zeros(lengths.sum() + 1, bool)
-    found[order[earlier]] = True
+    found[order[factor >= LENGTH]] = True
+    if not keep_first:
+        found[source[factor >= LENGTH]] = True
     edges = np.flatnonzero(np.diff(found.view(np.int8), prepend=0))
     a, b = edges[::2], edges[1::2] - 1
     at = np.searchsorted(begin, a, "right") - 1

@@ -277,3 +277,18 @@ def test_passages_stay_apart_among_millions_of_different_strings():
     for keep_first, want in ((False, {1, len(near) + 1}), (True, {len(near) + 1})):
         found = repeated_passages._copies(rows, keep_first)
         assert set(found["row"]) == want and not found["first"].any() and not found["last"].any()
+
+
+def test_previous_factors_equal_those_of_all_pairs():
+    rng = np.random.default_rng(8)
+    for letters, part in ((1, 5), (2, 40), (4, 300), (200, 450)):
+        pieces = [rng.integers(0, letters, part, np.uint8) for _ in range(3)]
+        joined = np.concatenate([pieces[i] for i in rng.integers(0, 3, 1200 // part + 2)])
+        starts = np.arange(0, len(joined) - repeated_passages.LENGTH + 1, 3)
+        order, factor, source = repeated_passages._previous_factors(joined, starts)
+        strings = {a: joined[a:a + repeated_passages.LENGTH] for a in starts}
+        common = lambda a, b: int(np.append(strings[a] != strings[b], True).argmax())
+        assert sorted(order) == list(starts)
+        for a, length, other in zip(order, factor, source):
+            assert length == max((common(a, b) for b in starts if b < a), default=0)
+            assert not length or (other < a and common(a, other) == length)
