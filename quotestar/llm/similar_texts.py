@@ -188,11 +188,11 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     open_keys = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
     blocks = paired_parts(placed.join(open_keys, "key"), ["key"], "same", PART).drop("key")
     blocks = stored(blocks.join(sets.select("same", "n", "counts"), "same"), "text-blocks")
-    in_groups = lambda rows: rows.withColumn("group", F.pmod("block", F.lit(max(1, rows.count() // ROWS)))).groupBy("group")
-    still = stored(in_groups(blocks).applyInPandas(
+    grouped = lambda rows, n: rows.groupBy(F.pmod("block", F.lit(max(1, n // ROWS))))
+    still = stored(grouped(blocks, blocks.count()).applyInPandas(
         _open_members, "block bigint, own bigint, within boolean, id bigint, component bigint"), "open-texts")
-    still = stored(still.join(distinct.select("id", "same"), "id").join(sets, "same"), "open-sets")
-    more = stored(in_groups(still).applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
+    open_sets = still.join(distinct.select("id", "same"), "id").join(sets, "same")
+    more = stored(grouped(open_sets, still.count()).applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
     component = connected_components(links.union(more)) if not more.isEmpty() else component
 
     classes = distinct.join(component, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
