@@ -35,6 +35,8 @@ GROUPS = 128
 LEAF = 16
 PART = 1_000
 ROWS = 4_000
+#: Texts whose sets a task holds at a time.
+DESCRIBED = 500
 
 
 @cache
@@ -67,7 +69,7 @@ _SET = "n bigint, same binary, keys array<bigint>, counts binary, shingles binar
 
 
 def _described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
+    for texts in (batch.iloc[at:at + DESCRIBED] for batch in batches for at in range(0, len(batch), DESCRIBED)):
         out = []
         for text in texts:
             hashes = shingle_hashes(text or "")
