@@ -9,7 +9,7 @@ import numpy as np
 
 #: Characters of a text handled as one piece, and of a group of pieces, which bound the memory of a task.
 PIECE = 20_000
-GROUP = 500_000
+GROUP = 2_000_000
 #: Slots that three-letter sequences are hashed to.
 GRAM_BITS = 16
 
