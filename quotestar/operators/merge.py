@@ -60,9 +60,9 @@ def date_members(staging: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def with_date_attributes(keyed_dates: DataFrame, numbering: str = "iso") -> DataFrame:
-    """Calendar attributes for keyed dates, derived after the dates are deduplicated."""
-    return keyed_dates.select("date_sk", "trade_date", *calendar_attributes("trade_date", numbering))
+def with_date_attributes(keyed_dates: DataFrame, numbering: str = "iso", kept: list | None = None) -> DataFrame:
+    """Calendar attributes for keyed dates, derived after the dates are deduplicated; columns in ``kept`` stay."""
+    return keyed_dates.select("date_sk", "trade_date", *calendar_attributes("trade_date", numbering), *(kept or []))
 
 
 def count_and_max_key(members: DataFrame, dim: DataFrame, key_col: str) -> tuple[int, int]:
@@ -114,15 +114,16 @@ def measures_order() -> list:
 FIRST_WRITTEN_ORDER = ["load_id", "batch_id", "ticker"] + schemas.MEASURES_STAGED
 
 
-def first_written_bars(keyed: DataFrame) -> DataFrame:
+def first_written_bars(keyed: DataFrame, ahead: list | None = None) -> DataFrame:
     """One row per (date_sk, company_sk) holding all six measures of its first-written staged bar.
 
     A min over an ordering struct is aggregated before the shuffle, so repeated
     deliveries of a hot ticker collapse there and no key's rows are ever gathered in
     one place.  The year follows from the date, so it rides along instead of being a key.
     ``ticker`` and ``batch_id`` tell which share class and delivery the bar came from.
+    Columns in ``ahead``, without nulls, go before that order and are kept.
     """
-    order = []
+    order, ahead = [F.col(c).alias(f"a_{c}") for c in ahead or []], ahead or []
     for c in FIRST_WRITTEN_ORDER:
         order += _nulls_last(c)
     pick = F.min(F.struct(*order, *[F.col(m).alias(f"m_{m}") for m in schemas.MEASURES_STAGED]))
@@ -131,7 +132,7 @@ def first_written_bars(keyed: DataFrame) -> DataFrame:
         "date_sk", "company_sk",
         *[F.col(f"p.m_{m}").alias(m) for m in schemas.MEASURES_STAGED],
         F.col("trade_year").cast("int").alias("trade_year"), F.col("p.ticker").alias("ticker"),
-        F.col("p.batch_id").alias("batch_id"),
+        F.col("p.batch_id").alias("batch_id"), *[F.col(f"p.a_{c}").alias(c) for c in ahead],
     )
 
 

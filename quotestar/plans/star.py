@@ -4,20 +4,22 @@
 load that stopped part way is completed by running it again.
 ``load_star_new_loads`` gives the same star while reading only the staging
 loads that arrived since the last completed load, plus the history of any
-company that entered the dimension since then; it is what the day-by-day and
-streaming loads use.  ``load_star_incremental`` reads only new loads and
+company that entered the dimension since then; it is what the day-by-day loads
+use.  ``LoadsAhead`` works out what many loads add in one pass, for streams.  ``load_star_incremental`` reads only new loads and
 nothing else, trading completeness for speed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotestar import schemas
 from quotestar.functions.joins import join_small
 from quotestar.operators import merge
 from quotestar.sources.warehouse import Warehouse
@@ -289,14 +291,11 @@ class SuccessiveLoads:
         self.dates.update(dates)
         return self.wh.append_star("dim_date", merge.with_date_attributes(rows))
 
-    def load(self, load_id: int, brings: dict | None = None) -> tuple[dict, list]:
-        """Carry one staging load into the star; rows inserted per table and the months it touched.
-
-        ``brings`` is what ``survey`` found for it, if several loads were surveyed at once.
-        """
+    def load(self, load_id: int) -> tuple[dict, list]:
+        """Carry one staging load into the star; rows inserted per table and the months it touched."""
         wh, counts = self.wh, _Steps(dict.fromkeys(STAR_STEPS, 0))
         fresh = wh.read_load(load_id)
-        brings = brings or self.survey(fresh).get(load_id) or {"sectors": None, "companies": None, "dates": []}
+        brings = self.survey(fresh).get(load_id) or {"sectors": None, "companies": None, "dates": []}
         if brings["sectors"]:
             counts["dim_sector"] = load_dim_sector(wh, fresh)
         if brings["companies"]:
@@ -332,6 +331,93 @@ class SuccessiveLoads:
         self.loaded = []
 
 
+class LoadsAhead:
+    """What each of several staging loads adds to the star, worked out together and let in load by load.
+
+    The number of Spark jobs does not grow with the number of loads.  Members and facts are written aside under the load that
+    adds them, with the keys and bars that ``load_star`` after each load would give, and ``admit`` moves one load's share into
+    the star.  Use it as a context manager: it holds the star lock throughout.  ``done`` records how far the loads came; after
+    a stop before it, the next run works out again what is missing.
+    """
+
+    def __init__(self, wh: Warehouse, aside: str, loads: list[int]):
+        self.wh, self.loads, self.staged = wh, loads, wh.read_table(aside, schemas.STAGING)
+        self.aside = f"{aside}-star"
+
+    def __enter__(self) -> LoadsAhead:
+        self._lock = self.wh.star_lock()
+        self._lock.__enter__()
+        try:
+            self._work_out()
+        except BaseException:
+            self._lock.__exit__(None, None, None)
+            raise
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self._lock.__exit__(None, None, None)
+
+    def _with_new(self, table: str, members: DataFrame, key: str, name: str, bounded: bool = False) -> DataFrame:
+        """The dimension with the members that the loads add; ``for_load`` is the load that adds one, 0 for those already there."""
+        dim = self.wh.read_star(table)
+        there = dim.withColumn("for_load", F.lit(0).cast("long"))
+        keyed, n = merge.keyed_members(members, dim, key, _order(name, True), bounded)
+        if not n:
+            return there
+        new = merge.with_date_attributes(keyed, kept=["first_load"]) if table == "dim_date" else keyed
+        self.added[table] = self.wh.set_aside_star(self.aside, table, new.withColumn("for_load", F.col("first_load")))
+        return there.unionByName(self.added[table])
+
+    def _work_out(self) -> None:
+        wh, staged = self.wh, self.staged
+        #: Loads that are in staging already, in part or from a run that stopped.
+        self.begun = sorted(set(self.loads) & set(wh.staged_loads()))
+        self.last, company_mark, _ = _ledger(wh)
+        self.added: dict[str, DataFrame] = {}
+        sectors = self._with_new("dim_sector", merge.sector_members(staged, wh.read_star("dim_sector")), "sector_sk", "sector_name")
+        companies = self._with_new("dim_company", merge.company_members(staged, sectors, wh.read_star("dim_company")),
+                                   "company_sk", "company_name")
+        dates = self._with_new("dim_date", merge.date_members(staged, wh.read_star("dim_date")), "date_sk", "trade_date", True)
+        self.star = {"dim_sector": sectors, "dim_company": companies, "dim_date": dates}
+        self.top_company = int(companies.agg(F.max("company_sk")).first()[0] or 0)
+
+        rows = staged.withColumn("for_load", F.col("load_id"))
+        if self.top_company > company_mark and self.last:  # rows staged before their company had a sector
+            joined = companies.where(F.col("company_sk") > F.lit(company_mark)).select("company_name")
+            older = wh.read_staging().where(F.col("load_id") <= F.lit(self.last)).join(joined, "company_name", "left_semi")
+            rows = rows.unionByName(older.withColumn("for_load", F.lit(self.loads[0]).cast("long")))
+        years = [r[0] for r in rows.where(F.col("trade_date").isNotNull()).select(F.year("trade_date")).distinct().collect()]
+        if years:
+            # A bar reaches the star with its own load, or with the later one that brings its company's sector.
+            entered = companies.select("company_sk", F.col("for_load").alias("entered"))
+            keyed = merge.resolve_fact_keys(rows, dates, companies).join(entered, "company_sk") \
+                .withColumn("for_load", F.greatest("for_load", "entered"))
+            fact = wh.read_star("fact_prices").where(F.col("trade_year").isin(years))
+            facts = merge.first_written_bars(keyed, ["for_load"]).join(
+                fact.select("date_sk", "company_sk"), ["date_sk", "company_sk"], "left_anti")
+            self.added["fact_prices"] = wh.set_aside_star(self.aside, "fact_prices", facts.withColumn("added_by", F.col("for_load")))
+        self.counts = {n: _Steps(dict.fromkeys(STAR_STEPS, 0)) for n in self.loads}
+        sizes = [df.groupBy("for_load").count().withColumn("name", F.lit(t)) for t, df in self.added.items()]
+        for r in reduce(DataFrame.unionByName, sizes).collect() if sizes else []:
+            self.counts[r["for_load"]][r["name"]] = r["count"]
+        self.admitted: list[int] = []
+
+    def admit(self, load_id: int) -> dict:
+        """Let one load's members and facts into the star; rows inserted per table."""
+        counts = self.counts[load_id]
+        for table in STAR_STEPS:
+            if counts[table]:
+                self.wh.admit_star(self.aside, table, load_id)
+            counts[table] = counts[table]  # notes when the step ended
+        self.admitted.append(load_id)
+        return counts
+
+    def done(self) -> None:
+        """Record that the loads are fully in the star, with all that is kept beside it."""
+        _record(self.wh, max(self.last, *self.admitted), self.top_company)
+        _audit(self.wh, [self.counts[n] for n in self.admitted], [[n] for n in self.admitted])
+
+
 def load_star_incremental(wh: Warehouse) -> dict:
     """Star load over staging loads newer than the last one loaded, matched against the whole star.
 

@@ -4,6 +4,7 @@ Layout under the warehouse root::
 
     staging/load_id=N/...            one partition per load; replaying a load replaces it
     staging_version/N                a compacted staging, in staging_vN, took the place of the one before
+    incoming/                        loads, and what they add to the star, before they are let in
     replacing/                       partitions on their way into a table, and those they replaced
     star/g<G>/dim_sector|dim_company|dim_date|fact_prices
     star_generation/                 which star generation readers see (the greatest)
@@ -19,6 +20,7 @@ import threading
 import time
 import uuid
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -157,9 +159,21 @@ class Warehouse:
         if fs.exists(source) and not fs.exists(target):
             self._move(fs, source, target)
 
+    def admit_partition(self, aside: str, table: str, partition: str) -> None:
+        """Move a partition that was written aside into a table that lacks it; without rows there is none."""
+        fs, source = self._file(f"{aside}/{partition}")
+        if fs.exists(source):
+            self._move(fs, source, self._file(f"{table}/{partition}")[1])
+
+    @cached_property
+    def _hadoop(self) -> tuple:
+        """The class of file paths and the file system settings; looking them up takes longer than moving a file."""
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path, self.spark.sparkContext._jsc.hadoopConfiguration()
+
     def _file(self, name: str):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+        make_path, settings = self._hadoop
+        path = make_path(self.path(name))
+        return path.getFileSystem(settings), path
 
     def mark_stream_fed(self) -> None:
         """Note that a stream numbers the loads of this staging by its batches."""
@@ -198,6 +212,25 @@ class Warehouse:
             partition_by=schemas.STAR_PARTITIONS.get(table), name=f"w-{table}",
         )
 
+    def set_aside_star(self, aside: str, table: str, df: DataFrame) -> DataFrame:
+        """Write rows for a star table aside, by the load in ``for_load`` that adds them, and read them back."""
+        stored = schemas.STORED_FACTS if table == "fact_prices" else schemas.STAR_SCHEMAS[table]
+        rows = df.select(*[f.name for f in stored.fields], F.col("for_load").cast("long")).hint("rebalance", "for_load")
+        write_counted(rows, self.path(f"{aside}/{table}"), partition_by=["for_load", *schemas.STAR_PARTITIONS.get(table, [])],
+                      name=f"w-aside-{table}")
+        return self.read_table(f"{aside}/{table}", T.StructType([*stored.fields, T.StructField("for_load", T.LongType())]))
+
+    def admit_star(self, aside: str, table: str, load_id: int) -> None:
+        """Move the rows that one load adds to a star table from ``aside`` into the table."""
+        fs, source = self._file(f"{aside}/{table}/for_load={load_id}")
+        files = fs.listFiles(source, True) if fs.exists(source) else None
+        while files is not None and files.hasNext():
+            file = files.next().getPath()
+            folder, _, name = file.toString().rpartition("/")
+            partition = folder.partition(f"/for_load={load_id}")[2]
+            # Files of several loads may have one name, so the load goes before it.
+            self._move(fs, file, self._file(f"{self.star_path(table)[len(self.root) + 1:]}{partition}/load-{load_id}-{name}")[1])
+
     def replace_partitions(self, tables: dict[str, tuple[DataFrame, str]]) -> None:
         """Replace partitions of several tables together: those that the rows of each frame fall in.
 

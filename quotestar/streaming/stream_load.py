@@ -2,16 +2,16 @@
 
 The landing folder holds one sub-folder per landed batch (``batch_id=N``),
 which is how deliveries arrive.  A file stream with a declared schema picks up
-new files; ``foreachBatch`` stages each landed batch as its own load and runs
-the star load after each, in batch order.  All state lives in the warehouse
+new files; ``foreachBatch`` stages each landed batch as its own load and carries
+it into the star before the next, in batch order.  All state lives in the warehouse
 tables and the checkpoint, so a restart continues where the stream stopped.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotestar import schemas
@@ -42,9 +42,10 @@ def run_available(stream: DataFrame, handler, checkpoint: str):
 class StarLoader:
     """foreachBatch handler: each landed batch becomes staging load ``batch_id`` and reaches the star before the next one.
 
-    The rows of a micro-batch are transformed and set aside in one pass, whatever number of batches it holds.
-    They are then let into staging batch by batch, each followed by its star load and by ``on_loaded(batch_id, months)``,
-    which runs beside the next batch's star load.  A load that fails waits for it, so every batch in the star is followed up.
+    The rows of a micro-batch are transformed, and what each batch adds to the star is worked out, in one pass whatever number
+    of batches it holds.  They are then let into staging and the star batch by batch, so after each one the star is what a
+    star load at that time would leave.  ``on_loaded``, if given, gets ready with ``prepare(loads_ahead)`` and is called with
+    each batch once that is in the star.
     A landed batch may arrive over several micro-batches: each brings a part of its load.  After a stop the
     micro-batch runs again: parts already in staging stay, and the star gets what is missing.
     """
@@ -62,21 +63,16 @@ class StarLoader:
         self.wh.mark_stream_fed()
         aside = self.wh.set_aside_loads(
             transform_with_members(df, self.members).withColumn("load_id", F.col("batch_id")))
-        with star.SuccessiveLoads(self.wh) as loads, ThreadPoolExecutor(max_workers=1) as follower:
-            following, brings = None, loads.survey(self.wh.read_table(aside, schemas.STAGING))
-            for begun in self.wh.staged_loads():  # a load that is there in part is surveyed whole
-                brings.pop(begun, None)
+        with star.LoadsAhead(self.wh, aside, ids) as ahead:
+            if self.on_loaded is not None:
+                self.on_loaded.prepare(ahead)
             for batch_id in ids:
                 self.wh.admit_load(aside, batch_id, epoch_id)
-                _, months = loads.load(batch_id, brings.get(batch_id))
-                if following is not None:
-                    following.result()
+                ahead.admit(batch_id)
                 if self.on_loaded is not None:
-                    following = follower.submit(self.on_loaded, batch_id, months)
+                    self.on_loaded(batch_id)
                 self.batches_seen.append(batch_id)
-            if following is not None:
-                following.result()
-            loads.done()
+            ahead.done()
 
 
 def stream_load_bars(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
@@ -96,7 +92,7 @@ class OverviewMaintainer:
 
     What a batch adds is kept as monthly sums per company, in a partition of its own that a replay replaces.
     The overview of a month adds these sums up, so no bar is read twice, however old the dates of a late batch are.
-    Every update writes a version of the whole overview, which has a row per sector and month.  Readers see the latest one.
+    Each batch has a version with the overview rows that it changed.  Readers see the latest version of every row.
     """
 
     SUMS = ("period_start date, company_sk bigint, bars bigint, close_sum decimal(38,10), volume bigint, "
@@ -111,32 +107,52 @@ class OverviewMaintainer:
     def _versions(self) -> DataFrame:
         return self.wh.read_table(self.table, self.OVERVIEW)
 
-    def __call__(self, batch_id: int, months: list) -> None:
-        if not months:
+    def prepare(self, ahead: star.LoadsAhead) -> None:
+        """Work out the overview after each of the loads, and set it aside."""
+        self.aside, self.coming = f"{ahead.aside}-overview", {n: self.version + i for i, n in enumerate(ahead.loads, 1)}
+        facts = [ahead.added["fact_prices"].drop("for_load")] if "fact_prices" in ahead.added else []
+        if ahead.begun:  # facts from earlier parts of these loads, or from before a stop
+            facts.append(self.wh.read_stored_facts().where(F.col("added_by").isin(ahead.begun)))
+        if not facts:
             return
-        dates = self.wh.read_star("dim_date").select("date_sk", F.trunc("trade_date", "month").alias("period_start"))
-        added = self.wh.read_stored_facts().where(
-            (F.col("added_by") == batch_id) & F.col("trade_year").isin(sorted({m.year for m in months}))
-            & F.col("close_price").isNotNull())
-        self.wh.write_table(f"{self.sums}/added_by={batch_id}", added.join(dates, "date_sk").groupBy("period_start", "company_sk").agg(
+        dates = ahead.star["dim_date"].select("date_sk", F.trunc("trade_date", "month").alias("period_start"))
+        added = reduce(DataFrame.unionByName, facts).where(F.col("close_price").isNotNull()).join(dates, "date_sk")
+        self.wh.write_table(self.sums, added.groupBy("added_by", "period_start", "company_sk").agg(
             F.count("*").alias("bars"), F.sum(F.col("close_price").cast("decimal(38,10)")).cast("decimal(38,10)").alias("close_sum"),
             F.sum("volume").alias("volume"), F.count_if(F.col("close_price") > F.col("open_price")).alias("bars_up"),
             F.count_if(F.col("close_price") < F.col("open_price")).alias("bars_down"),
-        ), mode="overwrite")
-        touched = F.col("period_start").isin(months)
-        sums = self.wh.read_table(self.sums, self.SUMS).where(touched)
-        company = self.wh.read_star("dim_company").join(self.wh.read_star("dim_sector"), "sector_sk", "left")
-        renewed = sums.join(company, "company_sk").groupBy("sector_name", "period_start").agg(
-            F.count_distinct("company_sk").alias("companies_traded"),
-            (F.sum("close_sum").cast("double") / F.sum("bars")).alias("mean_close"), F.sum("volume").alias("total_volume"),
-            F.sum("bars_up").alias("bars_up"), F.sum("bars_down").alias("bars_down"))
-        whole = renewed.unionByName(self.read().where(~touched))
-        self.wh.write_table(f"{self.table}/version={self.version + 1}", whole.coalesce(1), mode="overwrite")
-        self.version += 1
+        ).hint("rebalance", "added_by"), mode="overwrite", partition_by=["added_by"], dynamic=True)
+
+        # The loads count in turn; whatever is in the star already counts from the start.
+        turn = F.when(F.col("added_by").isin(ahead.begun), 1).otherwise(F.array_position(F.lit(ahead.loads), F.col("added_by")))
+        sums = self.wh.read_table(self.sums, self.SUMS).withColumn("turn", turn)
+        months = sums.where("turn > 0").select("period_start").distinct()
+        company = ahead.star["dim_company"].join(ahead.star["dim_sector"].select("sector_sk", "sector_name"), "sector_sk", "left")
+        totals = ("bars", "close_sum", "volume", "bars_up", "bars_down")
+        by_company = sums.join(months, "period_start", "left_semi").join(company.select("company_sk", "sector_name"), "company_sk") \
+            .groupBy("sector_name", "period_start", "company_sk", "turn").agg(*[F.sum(c).alias(c) for c in totals])
+        first = F.row_number().over(Window.partitionBy("period_start", "company_sk").orderBy("turn")) == 1
+        steps = by_company.withColumn("first", first).groupBy("sector_name", "period_start", "turn").agg(
+            F.count_if("first").alias("companies_traded"), *[F.sum(c).alias(c) for c in totals])
+        so_far = Window.partitionBy("sector_name", "period_start").orderBy("turn")
+        reached = steps.select("sector_name", "period_start", "turn",
+                               *[F.sum(c).over(so_far).alias(c) for c in ("companies_traded", *totals)])
+        self.wh.write_table(self.aside, reached.where("turn > 0").select(
+            "sector_name", "period_start", "companies_traded", (F.col("close_sum").cast("double") / F.col("bars")).alias("mean_close"),
+            F.col("volume").alias("total_volume"), "bars_up", "bars_down", (F.col("turn") + self.version).alias("version"),
+        ).hint("rebalance", "version"), partition_by=["version"])
+
+    def __call__(self, batch_id: int) -> None:
+        """Let readers see the overview as it is after this batch."""
+        self.version = self.coming[batch_id]
+        self.wh.admit_partition(self.aside, self.table, f"version={self.version}")
 
     def read(self) -> DataFrame:
         """The overview after the latest batch."""
-        return self._versions().where(F.col("version") == self.version).drop("version")
+        columns = [c for c in self._versions().columns if c not in ("sector_name", "period_start", "version")]
+        latest = self._versions().where(F.col("version") <= self.version).groupBy("sector_name", "period_start").agg(
+            F.max_by(F.struct(*columns), "version").alias("row"))
+        return latest.select("sector_name", "period_start", "row.*")
 
 
 class QualityRecorder:

@@ -92,6 +92,38 @@ def test_a_stop_between_two_batches_leaves_both_complete(spark, inputs, monkeypa
     assert star.load_star(wh)["fact_prices"] == 0 and _bag(overview.read()) == current()
 
 
+def test_many_batches_at_once_give_the_star_of_one_load_after_another_without_more_jobs(spark, inputs):
+    some = inputs.bars.where("batch_id between 2 and 9 and bar_date like '2026%'")
+    at_once, in_turn = (Warehouse(spark, new_work_dir(spark, "turns")) for _ in range(2))
+    members = inputs.universe, inputs.names, inputs.sectors
+    jobs = {}
+    for last in (3, 9):
+        wh = at_once if last == 9 else Warehouse(spark, new_work_dir(spark, "few"))
+        spark.sparkContext.setJobGroup(f"to-{last}", "")
+        StarLoader(wh, *members)(some.where(F.col("batch_id") <= last), 0)
+        jobs[last] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"to-{last}"))
+    spark.sparkContext.setJobGroup("in-turn", "")
+    assert 0 < jobs[9] < jobs[3] + 12
+    staged = at_once.read_staging()
+    for load in range(2, 10):
+        in_turn.write_loads(staged.where(F.col("load_id") == load))
+        star.load_star(in_turn)
+    for table in star.STAR_STEPS:
+        assert _bag(at_once.read_star(table)) == _bag(in_turn.read_star(table)), table
+    added = lambda wh: _bag(wh.read_stored_facts().groupBy("added_by").count())
+    assert added(at_once) == added(in_turn)
+
+
+def test_a_company_whose_sector_comes_later_gets_its_facts_then(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "later"))
+    bar = lambda load, day, sector: {"trade_date": dt.date(2026, 7, day), "ticker": "AB", "company_name": "Ab", "sector": sector,
+                                     "load_id": load, "close_price": float(load)}
+    aside = wh.set_aside_loads(_staged(spark, [bar(1, 1, None), bar(2, 1, "Energy"), bar(2, 2, None), bar(3, 2, "Energy")]))
+    with star.LoadsAhead(wh, aside, [1, 2, 3]) as ahead:
+        assert [ahead.admit(n)["fact_prices"] for n in (1, 2, 3)] == [0, 2, 0]
+    assert _bag(wh.read_stored_facts().select("close_price", "added_by")) == [(1.0, 2), (2.0, 2)]
+
+
 def test_every_silence_is_alerted_once_however_batches_arrive(spark):
     rng = random.Random(5)
     sent = [(t, b) for b in range(3, 60, 2) for t in "ABCDE" if rng.random() < {"A": 1, "B": .6, "C": .25, "D": .1, "E": .5}[t]]
