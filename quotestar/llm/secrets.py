@@ -62,8 +62,8 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     """One row per row of ``docs``: its key, ``base`` and ``added`` spans, and how many are specific to few owners.
 
     ``base`` are the pattern matches.  ``added`` are other random-looking strings
-    that at most ``most_holders`` owners or repositories hold in the whole table, where all
-    copies of one text count as one holder.  ``n_owner_specific``
+    that at most ``most_holders`` different texts, owners or repositories hold in the whole table,
+    so copies of one text never make a string widely held.  ``n_owner_specific``
     and ``n_widely_held`` count the distinct values of both by the same test.  Null text
     is empty; a null owner or repository counts as none, so a value held
     only there counts as owner-specific.  Repeated rows each get their own result.
@@ -83,17 +83,15 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     held = (scanned.where("size(base) + size(loose) > 0")
             .select("row_id", "owner", "repository", "text", F.explode(F.concat("base", "loose")).alias("span"))
             .withColumn("hash", F.sha2("span.value", 256)))
-    # One owner and one repository speak for all copies of a text, drawn by hash so that different texts draw differently.
-    drawn = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.xxhash64("text", c).alias("draw"), c)))[c].alias(c)
-             for c in ("owner", "repository")]
-    spread = held.groupBy("hash", "text").agg(*drawn).groupBy("hash").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    judged = (held.join(spread, "hash").withColumn("live", F.least("owners", "repositories") <= most_holders)
+    spread = held.groupBy("hash").agg(
+        F.count_distinct("text").alias("texts"), F.count_distinct("owner").alias("owners"),
+        F.count_distinct("repository").alias("repositories"))
+    judged = (held.join(spread, "hash").withColumn("live", F.least("texts", "owners", "repositories") <= most_holders)
               .groupBy("row_id").agg(
                   F.collect_list(F.when(F.col("live") & (F.col("span.kind") == OWNED), F.col("span"))).alias("added"),
                   F.count_distinct(F.when(F.col("live"), F.col("hash"))).alias("n_owner_specific"),
                   F.count_distinct(F.when(~F.col("live"), F.col("hash"))).alias("n_widely_held"),
-                  F.max("repositories").alias("most_repositories")))
+                  F.max(F.least("texts", "repositories")).alias("most_repositories")))
     return scanned.join(judged, "row_id", "left").select(
         F.col("key").alias(key), "base", F.coalesce("added", F.array().cast(_SPAN)).alias("added"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_owner_specific", "n_widely_held", "most_repositories")])
