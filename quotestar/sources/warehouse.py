@@ -215,22 +215,27 @@ class Warehouse:
     def set_aside_star(self, aside: str, table: str, df: DataFrame) -> DataFrame:
         """Write rows for a star table aside, by the load in ``for_load`` that adds them, and read them back."""
         stored = schemas.STORED_FACTS if table == "fact_prices" else schemas.STAR_SCHEMAS[table]
-        rows = df.select(*[f.name for f in stored.fields], F.col("for_load").cast("long")).hint("rebalance", "for_load")
-        write_counted(rows, self.path(f"{aside}/{table}"), partition_by=["for_load", *schemas.STAR_PARTITIONS.get(table, [])],
+        folders = ["for_load", *schemas.STAR_PARTITIONS.get(table, [])]
+        # Many small files take long to write, so the folders are shared out among tasks.
+        rows = df.select(*[f.name for f in stored.fields], F.col("for_load").cast("long")).repartition(*folders)
+        write_counted(rows, self.path(f"{aside}/{table}"), partition_by=folders,
                       name=f"w-aside-{table}")
         return self.read_table(f"{aside}/{table}", T.StructType([*stored.fields, T.StructField("for_load", T.LongType())]))
 
     def admit_star(self, aside: str, table: str, load_id: int) -> None:
         """Move the rows that one load adds to a star table from ``aside`` into the table."""
         fs, source = self._file(f"{aside}/{table}/for_load={load_id}")
-        files = fs.listFiles(source, True) if fs.exists(source) else None
-        while files is not None and files.hasNext():
-            file = files.next().getPath()
+        for file in self._files_under(fs, source) if fs.exists(source) else []:
             folder, _, name = file.toString().rpartition("/")
             partition = folder.partition(f"/for_load={load_id}")[2]
             # Files of several loads may have one name, so the load goes before it.
             self._move(fs, file, self._file(f"{self.star_path(table)[len(self.root) + 1:]}{partition}/load-{load_id}-{name}")[1])
 
+    def _files_under(self, fs, folder) -> list:
+        """All files below a folder.  ``listFiles`` would also look up the owner of each, which takes longer than moving it."""
+        return [file for entry in fs.listStatus(folder)
+                for file in (self._files_under(fs, entry.getPath()) if entry.isDirectory() else [entry.getPath()])]
+
     def replace_partitions(self, tables: dict[str, tuple[DataFrame, str]]) -> None:
         """Replace partitions of several tables together: those that the rows of each frame fall in.
 

@@ -116,3 +116,19 @@ def test_star_view_keeps_every_fact(spark, warehouse):
     assert view.count() == wh.read_star("fact_prices").count() == 6
     assert star.star_rows(wh).count() == 5
     assert view.where(F.col("sector_name").isNull()).count() == 0
+
+
+def test_facts_set_aside_are_written_by_several_tasks(spark, warehouse):
+    rows = spark.range(0, 400, 1, 4).select(*[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STORED_FACTS.fields if f.name != "trade_year"],
+        (F.col("id") % 20 + 2000).cast("int").alias("trade_year"), F.lit(1).alias("for_load"))
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1b")
+    try:
+        aside = warehouse.set_aside_star("aside", "fact_prices", rows)
+    finally:
+        spark.conf.unset(least)
+    files = [f.rpartition("/")[2] for f in aside.inputFiles()]
+    assert len(files) == 20 and len({f.split("-")[1] for f in files}) > 1
+    warehouse.admit_star("aside", "fact_prices", 1)
+    assert warehouse.read_star("fact_prices").groupBy("trade_year").count().where("count = 20").count() == 20
