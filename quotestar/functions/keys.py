@@ -11,7 +11,7 @@ def assign_keys(new_members: DataFrame, key_col: str, order_cols: list, start: i
     data is partitioned, so a rerun assigns the same keys.  Members are
     range-partitioned on the order, numbered within each sorted range, and shifted by
     the sizes of the ranges before them; only one count per range reaches the
-    driver.  ``bounded`` is for sets that the calendar bounds, which one ordered
+    driver.  ``bounded`` is for sets known to be small, which one ordered
     window numbers.
     """
     order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]

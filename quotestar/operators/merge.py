@@ -75,6 +75,10 @@ def count_and_max_key(members: DataFrame, dim: DataFrame, key_col: str) -> tuple
     return n, k
 
 
+#: So many new members are numbered by one ordered window, which takes fewer jobs than sorted ranges.
+FEW = 10_000
+
+
 def keyed_members(members: DataFrame, dim: DataFrame, key_col: str, order_cols: list,
                   bounded: bool = False) -> tuple[DataFrame | None, int]:
     """New members numbered after the dimension's greatest key, or None when there are none.
@@ -86,7 +90,7 @@ def keyed_members(members: DataFrame, dim: DataFrame, key_col: str, order_cols:
     n, start = count_and_max_key(members, dim, key_col)
     if n == 0:
         return None, 0
-    return assign_keys(members, key_col, order_cols, start, bounded), n
+    return assign_keys(members, key_col, order_cols, start, bounded or n <= FEW), n
 
 
 def resolve_fact_keys(staging: DataFrame, dim_date: DataFrame, dim_company: DataFrame) -> DataFrame:

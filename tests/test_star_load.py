@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestar import schemas
+from quotestar.operators import merge
 from quotestar.plans import star
 from quotestar.plans.ingest import high_water_mark
 
@@ -132,3 +133,18 @@ def test_facts_set_aside_are_written_by_several_tasks(spark, warehouse):
     assert len(files) == 20 and len({f.split("-")[1] for f in files}) > 1
     warehouse.admit_star("aside", "fact_prices", 1)
     assert warehouse.read_star("fact_prices").groupBy("trade_year").count().where("count = 20").count() == 20
+
+
+def test_few_new_members_are_numbered_without_sorted_ranges(spark, warehouse, monkeypatch):
+    used = []
+    assign = merge.assign_keys
+    monkeypatch.setattr(merge, "assign_keys", lambda *a: used.append(a[-1]) or assign(*a))
+    warehouse.write_loads(staging_rows(spark, ROWS))
+    star.load_star(warehouse)
+    few = contents(warehouse)
+    assert used == [True] * 3
+    monkeypatch.setattr(merge, "FEW", 0)
+    star.load_star(warehouse, generation=1)
+    assert used[3:] == [False, False, True]
+    warehouse.swap_generation(1)
+    assert contents(warehouse) == few
