@@ -121,20 +121,21 @@ FIRST_WRITTEN_ORDER = ["load_id", "batch_id", "ticker"] + schemas.MEASURES_STAGE
 def first_written_bars(keyed: DataFrame, ahead: list | None = None) -> DataFrame:
     """One row per (date_sk, company_sk) holding all six measures of its first-written staged bar.
 
-    A min over an ordering struct is aggregated before the shuffle, so repeated
-    deliveries of a hot ticker collapse there and no key's rows are ever gathered in
-    one place.  The year follows from the date, so it rides along instead of being a key.
+    Bars are dealt out by pair before they are aggregated, as most pairs have few of them: sorting them once, in
+    small partitions, spills nothing, and a hot ticker is spread over its dates.  The year follows from the date, so it
+    rides along instead of being a key.
     ``ticker`` and ``batch_id`` tell which share class and delivery the bar came from.
     Columns in ``ahead``, without nulls, go before that order and are kept.
     """
     order, ahead = [F.col(c).alias(f"a_{c}") for c in ahead or []], ahead or []
     for c in FIRST_WRITTEN_ORDER:
         order += _nulls_last(c)
-    pick = F.min(F.struct(*order, *[F.col(m).alias(f"m_{m}") for m in schemas.MEASURES_STAGED]))
-    firsts = keyed.groupBy("date_sk", "company_sk").agg(pick.alias("p"), F.max("trade_year").alias("trade_year"))
+    rows = keyed.select("date_sk", "company_sk", "trade_year", *ahead, *FIRST_WRITTEN_ORDER)
+    firsts = rows.repartition("date_sk", "company_sk").groupBy("date_sk", "company_sk").agg(
+        F.min(F.struct(*order)).alias("p"), F.max("trade_year").alias("trade_year"))
     return firsts.select(
         "date_sk", "company_sk",
-        *[F.col(f"p.m_{m}").alias(m) for m in schemas.MEASURES_STAGED],
+        *[F.col(f"p.{m}").alias(m) for m in schemas.MEASURES_STAGED],
         F.col("trade_year").cast("int").alias("trade_year"), F.col("p.ticker").alias("ticker"),
         F.col("p.batch_id").alias("batch_id"), *[F.col(f"p.a_{c}").alias(c) for c in ahead],
     )

@@ -148,3 +148,10 @@ def test_few_new_members_are_numbered_without_sorted_ranges(spark, warehouse, mo
     assert used[3:] == [False, False, True]
     warehouse.swap_generation(1)
     assert contents(warehouse) == few
+
+
+def test_bars_are_sorted_only_after_they_are_dealt_out(spark):
+    keyed = staging_rows(spark, ROWS).withColumns({"date_sk": F.dayofyear("trade_date"), "company_sk": F.col("load_id"), "trade_year": F.lit(2024)})
+    plan = merge.first_written_bars(keyed)._jdf.queryExecution().executedPlan().toString()
+    before, _, dealt = plan.partition("Exchange hashpartitioning(date_sk")
+    assert "Sort" in before and dealt and "Sort" not in dealt and "Exchange" not in dealt
