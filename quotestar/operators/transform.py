@@ -28,9 +28,21 @@ def resolve_lookups(names: DataFrame, sectors: DataFrame) -> DataFrame:
 
     A winning sector may itself be null.  Text is returned as stored.
     """
-    n = names.groupBy("ticker").agg(F.max_by("company_name", "entry_pos").alias("company_name"))
-    s = sectors.groupBy("ticker").agg(F.max_by("sector", "entry_pos").alias("sector"))
-    return n.join(s, "ticker", "full_outer").select("ticker", "company_name", "sector")
+    return _resolved(_entries(names, sectors))
+
+
+def _entries(names: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The entries of both lookups under each other."""
+    return names.select("ticker", "company_name", F.col("entry_pos").alias("name_pos")).unionByName(
+        sectors.select("ticker", "sector", F.col("entry_pos").alias("sector_pos")), allowMissingColumns=True)
+
+
+def _resolved(entries: DataFrame, *more) -> DataFrame:
+    """One row per ticker, by a group and not a join: a join's size is estimated as the product of its sides, and
+    the planner would then shuffle all bars by ticker rather than broadcast a lookup that is small.
+    """
+    return entries.groupBy("ticker").agg(F.max_by("company_name", "name_pos").alias("company_name"),
+                                         F.max_by("sector", "sector_pos").alias("sector"), *more)
 
 
 def clean_landed(bars: DataFrame) -> DataFrame:
@@ -60,7 +72,9 @@ def enrich(rows: DataFrame, names: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def requested_members(universe: DataFrame, names: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each requested ticker once, with its company name and sector."""
-    return enrich(requested_tickers(universe), names, sectors)
+    entries = _entries(names, sectors).unionByName(
+        universe.select("ticker", F.lit(True).alias("requested")), allowMissingColumns=True)
+    return _resolved(entries, F.max("requested").alias("requested")).where("requested").drop("requested")
 
 
 def transform_with_members(bars: DataFrame, members: DataFrame) -> DataFrame:

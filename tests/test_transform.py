@@ -3,9 +3,10 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotestar.operators.transform import resolve_lookups, transform_bars, transform_wide_bars, wide_to_long
+from quotestar.operators.transform import requested_members, resolve_lookups, transform_bars, transform_wide_bars, wide_to_long
 
 BAR = T.StructType([T.StructField(f, T.DoubleType()) for f in ["open", "high", "low", "close", "adj_close", "volume"]])
 NAN = float("nan")
@@ -88,3 +89,14 @@ def test_lookups_latest_entry_wins_even_when_null(spark):
                                     "ticker string, sector string, entry_pos bigint")
     got = {r["ticker"]: (r["company_name"], r["sector"]) for r in resolve_lookups(names, sectors).collect()}
     assert got == {"A": ("New", None), "B": ("Bee", None), "C": (None, "Utilities")}
+
+
+def test_lookups_of_many_tickers_are_still_broadcast(spark):
+    tickers = spark.range(3000).select(F.concat(F.lit("T"), "id").alias("ticker"), F.col("id").alias("entry_pos")).collect()
+    entries = spark.createDataFrame([(r[0], "x" * 20, r[1]) for r in tickers], "ticker string, text string, entry_pos bigint")
+    names, sectors = entries.withColumnRenamed("text", "company_name"), entries.withColumnRenamed("text", "sector")
+    universe = names.select("ticker", F.col("entry_pos").alias("list_pos"))
+    size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert size(resolve_lookups(names, sectors)) < 10_000_000
+    assert size(requested_members(universe.where("list_pos < 2000"), names, sectors)) < 10_000_000
+    assert requested_members(universe.where("list_pos < 2000"), names, sectors).count() == 2000
