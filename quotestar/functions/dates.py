@@ -22,8 +22,8 @@ def parse_trade_date(text) -> Column:
     """
     t = _col(text)
     return F.when(
-        t.rlike(_LEADING_ISO_DATE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-    ).cast("date")
+        t.rlike(_LEADING_ISO_DATE), F.substring(t, 1, 10).try_cast("date")
+    )
 
 
 def date_text_lower_bound(text, start) -> Column:

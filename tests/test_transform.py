@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotestar.functions.dates import parse_trade_date
 from quotestar.operators.transform import requested_members, resolve_lookups, transform_bars, transform_wide_bars, wide_to_long
 
 BAR = T.StructType([T.StructField(f, T.DoubleType()) for f in ["open", "high", "low", "close", "adj_close", "volume"]])
@@ -100,3 +101,10 @@ def test_lookups_of_many_tickers_are_still_broadcast(spark):
     assert size(resolve_lookups(names, sectors)) < 10_000_000
     assert size(requested_members(universe.where("list_pos < 2000"), names, sectors)) < 10_000_000
     assert requested_members(universe.where("list_pos < 2000"), names, sectors).count() == 2000
+
+
+def test_dates_are_cast_and_not_parsed_by_pattern(spark):
+    dates = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("2024-13-01 x",), ("2024-03-28T23:00:00-05:00",)], "t string")
+    parsed = dates.select(parse_trade_date("t").alias("d"))
+    assert [r[0] for r in parsed.collect()] == [dt.date(2024, 2, 29), None, None, dt.date(2024, 3, 28)]
+    assert "gettimestamp" not in parsed._jdf.queryExecution().analyzed().toString().lower()
