@@ -21,12 +21,12 @@ DECIMALS = 12
 _PAIRS = "company_name string, peer_name string, correlation double, common_days bigint"
 
 
-def _matrix(series: pd.Series, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(group: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Returns by company and date, zero where there is none, and whether there is one."""
-    values, known = np.zeros((2, len(series), len(days)))
-    for row, bars in enumerate(series):
-        at = np.searchsorted(days, [b["day"] for b in bars])
-        values[row, at], known[row, at] = [b["adj_return"] for b in bars], 1
+    values, known = np.zeros((2, len(group), len(days)))
+    for row, (own_days, returns) in enumerate(zip(group["days"], group["returns"])):
+        at = np.searchsorted(days, own_days)
+        values[row, at], known[row, at] = returns, 1
     return values, known
 
 
@@ -55,16 +55,18 @@ def company_peers(returns: DataFrame, peers: int = 5, least_days: int = 60) -> D
     """
     known = returns.where("adj_return is not null")
     series = known.groupBy("company_name").agg(
-        F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "adj_return")).alias("bars")).checkpoint()
+        F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "adj_return")).alias("bars")).select(
+            # Two arrays of numbers take far less memory in Python than an array of structs.
+            "company_name", F.col("bars.day").alias("days"), F.col("bars.adj_return").alias("returns")).checkpoint()
     blocks = max(1, math.ceil(series.count() / BLOCK))
     own = F.pmod(F.xxhash64("company_name"), F.lit(blocks))
     dealt = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "company_name", "bars", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        "company_name", "days", "returns", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
     def nearest(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("company_name", ignore_index=True)
-        days = np.unique([b["day"] for bars in group["bars"] for b in bars])
-        values, has = _matrix(group["bars"], days)
+        days = np.unique(np.concatenate(group["days"].to_list()))
+        values, has = _matrix(group, days)
         first = (group["own"] == group["a"]).to_numpy()
         second = (group["own"] == group["b"]).to_numpy()
         names, out = group["company_name"].to_numpy(), []

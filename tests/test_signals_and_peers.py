@@ -5,6 +5,7 @@ import random
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quotestar.plans import peers, signals
@@ -97,3 +98,9 @@ def test_peers_are_those_of_all_pairs(spark, monkeypatch):
         assert [r[:3] + r[4:] for r in got] == [r[:3] + r[4:] for r in sorted(want)]
         assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(want)], abs=1e-8)
     assert peers.company_peers(table.limit(0)).count() == 0
+
+
+def test_returns_reach_the_matrix_as_arrays_of_numbers():
+    group = pd.DataFrame({"days": [np.array([3, 1]), np.array([2])], "returns": [np.array([0.3, 0.1]), np.array([0.2])]})
+    values, known = peers._matrix(group, np.array([1, 2, 3]))
+    assert values.tolist() == [[0.1, 0, 0.3], [0, 0.2, 0]] and known.tolist() == [[1, 0, 1], [0, 1, 0]]
