@@ -93,8 +93,8 @@ def test_lookups_latest_entry_wins_even_when_null(spark):
 
 
 def test_lookups_of_many_tickers_are_still_broadcast(spark):
-    tickers = spark.range(3000).select(F.concat(F.lit("T"), "id").alias("ticker"), F.col("id").alias("entry_pos")).collect()
-    entries = spark.createDataFrame([(r[0], "x" * 20, r[1]) for r in tickers], "ticker string, text string, entry_pos bigint")
+    entries = spark.range(3000).select(F.concat(F.lit("T"), "id").alias("ticker"), F.concat(F.lit("text "), "id").alias("text"),
+                                       F.col("id").alias("entry_pos"))
     names, sectors = entries.withColumnRenamed("text", "company_name"), entries.withColumnRenamed("text", "sector")
     universe = names.select("ticker", F.col("entry_pos").alias("list_pos"))
     size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
