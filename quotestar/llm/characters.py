@@ -26,9 +26,13 @@ def pieces(texts: Iterable[str]) -> Iterator[tuple[int, int, str]]:
             at = end
 
 
-def groups(parts: Iterator[tuple[int, int, str]]) -> Iterator[list[tuple[int, int, str]]]:
+def groups(parts: Iterator[tuple[int, int, str]], most: int = GROUP) -> Iterator[list[tuple[int, int, str]]]:
+    """Pieces of about ``most`` characters together.  Below ``GROUP`` characters they end only between texts."""
     held, size = [], 0
     for part in parts:
+        if size >= most and part[1] == 0:
+            yield held
+            held, size = [], 0
         held.append(part)
         size += len(part[2])
         if size >= GROUP:

@@ -22,6 +22,8 @@ SAMPLE = 4_000
 #: Slots that words and runs of signs are hashed to, and the least training texts a slot must occur in.
 WORD_BITS = 17
 LEAST_TEXTS = 4
+#: Characters handled at once.  Each takes about 60 bytes while words are hashed, in every task.
+GROUP = 250_000
 #: Gradient steps of the classifier.
 STEPS = 100
 #: Projected gradient steps of the fit.
@@ -39,7 +41,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _words(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For groups of texts: row and slot of every distinct word or run of signs, and the row of every word."""
-    for group in characters.groups(characters.pieces(texts)):
+    for group in characters.groups(characters.pieces(texts), GROUP):
         rows = np.array([g[0] for g in group])
         points, starts = characters.code_points([g[2] for g in group])
         kind = np.where(characters.letters()[points], 2, np.where(points > 32, 1, 0)).astype(np.int8)

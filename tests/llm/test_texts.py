@@ -304,3 +304,16 @@ def test_previous_factors_equal_those_of_all_pairs():
         for a, length, other in zip(order, factor, source):
             assert length == max((common(a, b) for b in starts if b < a), default=0)
             assert not length or (other < a and common(a, other) == length)
+
+
+def test_words_are_hashed_in_small_groups_of_characters(monkeypatch):
+    texts, sizes = pd.Series([f"one two w{n} " * 400 for n in range(300)]), []
+    points = mixing.characters.code_points
+    monkeypatch.setattr(mixing.characters, "code_points", lambda parts: sizes.append(sum(map(len, parts))) or points(parts))
+    found = lambda: sorted(zip(*(np.concatenate(x).tolist() for x in list(zip(*mixing._words(texts)))[:2])))
+    small = found()
+    assert len(sizes) > 1 and max(sizes) < 300_000
+    monkeypatch.setattr(mixing, "GROUP", 10_000_000)
+    assert found() == small and len(small) == 1200
+    monkeypatch.undo()
+    assert sum(len(row) for row, _, _ in mixing._words(pd.Series(["one two " * 80_000]))) == 2  # a long text stays in one group
