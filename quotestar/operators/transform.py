@@ -45,8 +45,8 @@ def _resolved(entries: DataFrame, *more) -> DataFrame:
                                          F.max_by("sector", "sector_pos").alias("sector"), *more)
 
 
-def clean_landed(bars: DataFrame) -> DataFrame:
-    """Landed long bars with a parsed trade_date and cleaned measures (no filtering)."""
+def clean_landed(bars: DataFrame, kept: list | None = None) -> DataFrame:
+    """Landed long bars with a parsed trade_date and cleaned measures (no filtering); columns in ``kept`` stay."""
     return bars.select(
         parse_trade_date("bar_date").alias("trade_date"),
         "ticker",
@@ -56,7 +56,7 @@ def clean_landed(bars: DataFrame) -> DataFrame:
         clean_price("close").alias("close_price"),
         clean_price("adj_close").alias("adj_close"),
         clean_volume("volume").alias("volume"),
-        F.col("batch_id").cast("long").alias("batch_id"),
+        F.col("batch_id").cast("long").alias("batch_id"), *(kept or []),
     )
 
 
@@ -77,9 +77,9 @@ def requested_members(universe: DataFrame, names: DataFrame, sectors: DataFrame)
     return _resolved(entries, F.max("requested").alias("requested")).where("requested").drop("requested")
 
 
-def transform_with_members(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """``transform_bars`` with lookups resolved beforehand by ``requested_members``, in a single join."""
-    return join_small(clean_landed(bars), members, "ticker").select(*schemas.STAGED_COLUMNS)
+def transform_with_members(bars: DataFrame, members: DataFrame, kept: list | None = None) -> DataFrame:
+    """``transform_bars`` with lookups resolved by ``requested_members``, in a single join; columns in ``kept`` stay."""
+    return join_small(clean_landed(bars, kept), members, "ticker").select(*schemas.STAGED_COLUMNS, *(kept or []))
 
 
 def transform_bars(bars: DataFrame, universe: DataFrame, names: DataFrame,

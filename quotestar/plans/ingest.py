@@ -62,13 +62,12 @@ def visible_bars(bars: DataFrame, run_time: dt.datetime | None) -> DataFrame:
 def bars_between(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Landed rows whose parsed date d satisfies start <= d < end.
 
-    The bounds are also applied to the raw date text, a condition every row in
-    range meets, so the file scan can skip row groups; the exact test on the
-    parsed date follows.  Unparseable dates are never in range.
+    The bounds are applied to the raw date text, so the file scan can skip row
+    groups.  Text that parses begins with its ISO date, which sorts as the date
+    does, so it only has to parse besides.  Unparseable dates are never in range.
     """
-    pruned = bars.where(date_text_lower_bound("bar_date", start) & date_text_upper_bound("bar_date", end))
-    d = parse_trade_date("bar_date")
-    return pruned.where((d >= F.lit(start)) & (d < F.lit(end)))
+    in_range = bars.where(date_text_lower_bound("bar_date", start) & date_text_upper_bound("bar_date", end))
+    return in_range.where(parse_trade_date("bar_date").isNotNull())
 
 
 def scan_bars(bars: DataFrame, tickers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -93,7 +92,7 @@ def _stage(wh: Warehouse, rows: DataFrame, load_id: int) -> int:
     return wh.write_loads(rows.withColumn("load_id", F.lit(load_id).cast("long")))
 
 
-def _keep_unparsed(wh: Warehouse, inputs: MarketInputs, run_time, load_id: int) -> int:
+def keep_unparsed(wh: Warehouse, inputs: MarketInputs, run_time) -> int:
     """Set requested rows whose date text does not parse apart for review.
 
     Only batches newer than those already reviewed are read, so each landed
@@ -130,7 +129,7 @@ def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = Non
     start = marks["last_date"] + dt.timedelta(days=1) if marks["last_date"] else default_start
     end = as_of or session_date(wh)
     load_id = int(marks["last_load"] or 0) + 1
-    unparsed = _keep_unparsed(wh, inputs, run_time, load_id)
+    unparsed = keep_unparsed(wh, inputs, run_time)
     if start >= end:
         return IngestResult(start, end, None, 0, 0, unparsed)
     fetched = scan_bars(visible_bars(inputs.bars, run_time), inputs.universe, start, end)
@@ -144,48 +143,57 @@ def ingest_bars(wh: Warehouse, inputs: MarketInputs, as_of: dt.date | None = Non
     return IngestResult(start, end, load_id if written else None, written, left_out, unparsed)
 
 
-class SuccessiveIngests:
-    """Daily ingests one after another by one writer, each equal to ``ingest_bars``.
+#: When the scheduled ingest runs: this long after midnight UTC.
+RUN_AT = dt.timedelta(hours=22, minutes=30)
 
-    The lookups are resolved once.  The mark and the load number come from the
-    previous write instead of another pass over staging, and a run for which no
-    newer date has landed reads nothing.  Call ``finish`` after the last run: it
-    sets rows with unparseable dates apart.
-    """
 
-    def __init__(self, wh: Warehouse, inputs: MarketInputs, default_start: dt.date = DEFAULT_START):
-        wh.refuse_stream_fed()
-        self.wh, self.inputs = wh, inputs
-        marks = wh.read_staging().agg(F.max("trade_date"), F.max("load_id")).first()
-        self.mark = marks[0] or default_start - dt.timedelta(days=1)
-        self.load_id = int(marks[1] or 0)
-        self.run_time: dt.datetime | None = None
-        self.members = requested_members(inputs.universe, inputs.names, inputs.sectors).checkpoint()
-        # One row per landing time: the latest date that a requested ticker's bars had in it.
-        landed = keep_requested(inputs.bars, inputs.universe).groupBy(F.unix_micros("received_at"))
-        self.landings = landed.agg(F.max(parse_trade_date("bar_date"))).collect()
-
-    def run(self, as_of: dt.date, run_time: dt.datetime) -> IngestResult:
-        """Stage what had landed by ``run_time`` (with time zone), dated after the mark and before ``as_of``."""
-        self.run_time = run_time
-        start = self.mark + dt.timedelta(days=1)
-        now = int(run_time.timestamp()) * 1_000_000 + run_time.microsecond
-        newer = any(at <= now and day is not None and day >= start for at, day in self.landings)
-        if start >= as_of or not newer:
-            return IngestResult(start, as_of, None, 0)
-        fetched = bars_between(visible_bars(self.inputs.bars, run_time), start, as_of)
-        latest = Observation("latest")
-        rows = transform_with_members(fetched, self.members).observe(latest, F.max("trade_date").alias("day"))
-        written = _stage(self.wh, rows, self.load_id + 1)
-        if not written:
-            return IngestResult(start, as_of, None, 0)
-        self.load_id += 1
-        self.mark = latest.get["day"]
-        return IngestResult(start, as_of, self.load_id, written)
-
-    def finish(self) -> int:
-        """Set the rows with unparseable dates that the runs saw apart for review."""
-        return _keep_unparsed(self.wh, self.inputs, self.run_time, self.load_id) if self.run_time else 0
+def first_run_day(received_at, trade_date) -> F.Column:
+    """The day of the first scheduled run that sees a bar: it has landed by then and is dated before that day."""
+    day = dt.timedelta(days=1) // dt.timedelta(microseconds=1)
+    # Midnight of the first day whose run is not before the landing.
+    until = F.unix_micros(received_at) + F.lit(day - 1 - RUN_AT // dt.timedelta(microseconds=1))
+    landed = F.date_from_unix_date(((until - F.pmod(until, F.lit(day))) / day).cast("int"))
+    return F.greatest(landed, F.date_add(trade_date, 1))
+
+
+@dataclass
+class IngestsAhead:
+    """Scheduled ingests worked out together: where their rows are set aside, and the load and row count of each day that has any."""
+
+    aside: str
+    loads: dict[dt.date, tuple[int, int]]
+
+
+def ingests_ahead(wh: Warehouse, inputs: MarketInputs, first: dt.date, last: dt.date,
+                  default_start: dt.date = DEFAULT_START) -> IngestsAhead:
+    """What ``ingest_bars`` on each day from ``first`` to ``last`` would stage, set aside by load.
+
+    A bar is staged by the first run that sees it, unless that run starts after
+    its date because earlier runs staged later dates.  So the latest date that
+    each run sees first gives every run's range, and the landed bars are read
+    twice, whatever number of days there are.
+    """
+    wh.refuse_stream_fed()
+    marks = wh.read_staging().agg(F.max("trade_date"), F.max("load_id")).first()
+    mark, load_id = marks[0] or default_start - dt.timedelta(days=1), int(marks[1] or 0)
+    run_day = F.greatest(F.lit(first), first_run_day(F.col("received_at"), parse_trade_date("bar_date")))
+    seen = bars_between(inputs.bars, mark + dt.timedelta(days=1), last).where(F.col("received_at").isNotNull()) \
+        .withColumn("run_day", run_day).where(F.col("run_day") <= F.lit(last))
+    latest = keep_requested(seen, inputs.universe).groupBy("run_day").agg(F.max(parse_trade_date("bar_date"))).collect()
+    runs = []
+    for day, newest in sorted(latest):
+        if newest > mark:
+            load_id += 1
+            runs.append((day, mark, load_id))
+            mark = newest
+    if not runs:
+        return IngestsAhead("", {})
+    starts = wh.spark.createDataFrame(runs, "run_day date, mark date, load_id long")
+    fresh = seen.join(F.broadcast(starts), "run_day").where(parse_trade_date("bar_date") > F.col("mark"))
+    members = requested_members(inputs.universe, inputs.names, inputs.sectors)
+    aside = wh.set_aside_loads(transform_with_members(fresh, members, ["load_id"]))
+    rows = dict(wh.read_table(aside, schemas.STAGING).groupBy("load_id").count().collect())
+    return IngestsAhead(aside, {day: (load, rows[load]) for day, _, load in runs})
 
 
 def backfill_tickers(wh: Warehouse, inputs: MarketInputs, tickers: DataFrame,

@@ -5,7 +5,8 @@ load that stopped part way is completed by running it again.
 ``load_star_new_loads`` gives the same star while reading only the staging
 loads that arrived since the last completed load, plus the history of any
 company that entered the dimension since then; it is what the day-by-day loads
-use.  ``LoadsAhead`` works out what many loads add in one pass, for streams.  ``load_star_incremental`` reads only new loads and
+use.  ``LoadsAhead`` works out what many loads add in one pass, for streams
+and for days to catch up on.  ``load_star_incremental`` reads only new loads and
 nothing else, trading completeness for speed.
 """
 
@@ -14,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -236,101 +236,6 @@ def load_star_new_loads(wh: Warehouse) -> dict:
     return counts
 
 
-class SuccessiveLoads:
-    """Star loads of one staging load after another by one writer, each equal to ``load_star`` at its time.
-
-    Use it as a context manager: it holds the star lock throughout.  One pass
-    over a load finds which dimensions gain members, so only those are written,
-    and greatest keys are carried forward instead of reread.  ``done`` records
-    how far the loads came; after a stop before it, the next run reads the
-    unrecorded loads again and inserts what is missing.
-    """
-
-    def __init__(self, wh: Warehouse):
-        self.wh, self.loaded = wh, []
-
-    def __enter__(self) -> SuccessiveLoads:
-        self._lock = self.wh.star_lock()
-        self._lock.__enter__()
-        try:
-            self.last, self.company_mark, _ = _ledger(self.wh)
-            self.top_company = int(self.wh.read_star("dim_company").agg(F.max("company_sk")).first()[0] or 0)
-            # The calendar bounds the dates, so they are kept at hand.
-            known = self.wh.read_star("dim_date").select("trade_date", "date_sk").collect()
-            self.dates, self.top_date = {r[0] for r in known}, max((int(r[1]) for r in known), default=0)
-        except BaseException:
-            self._lock.__exit__(None, None, None)
-            raise
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self._lock.__exit__(None, None, None)
-
-    def survey(self, staged: DataFrame) -> dict[int, dict]:
-        """Per load in ``staged``: its dates, and whether it is the first to bring an unknown sector or company.
-
-        The calendar bounds the dates, so they fit on the driver.
-        """
-        def first_loads(rows: DataFrame, column: str, table: str, name: str) -> DataFrame:
-            members = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(name)).agg(F.min("load_id").alias("load_id"))
-            return members.join(self.wh.read_star(table).select(name), name, "left_anti").select("load_id").distinct()
-
-        known_sector = staged.where(F.col("sector").isNotNull())
-        found = staged.groupBy("load_id").agg(F.collect_set("trade_date").alias("dates")) \
-            .join(first_loads(staged, "sector", "dim_sector", "sector_name").withColumn("sectors", F.lit(True)), "load_id", "left") \
-            .join(first_loads(known_sector, "company_name", "dim_company", "company_name").withColumn("companies", F.lit(True)),
-                  "load_id", "left")
-        return {r["load_id"]: r.asDict() for r in found.collect()}
-
-    def _add_dates(self, dates: list) -> int:
-        """Add dates that the dimension lacks, numbered in date order."""
-        keys = range(self.top_date + 1, self.top_date + len(dates) + 1)
-        rows = self.wh.spark.createDataFrame(pa.table({"date_sk": pa.array(keys, pa.int64()),
-                                                       "trade_date": pa.array(sorted(dates), pa.date32())}))
-        self.top_date += len(dates)
-        self.dates.update(dates)
-        return self.wh.append_star("dim_date", merge.with_date_attributes(rows))
-
-    def load(self, load_id: int) -> tuple[dict, list]:
-        """Carry one staging load into the star; rows inserted per table and the months it touched."""
-        wh, counts = self.wh, _Steps(dict.fromkeys(STAR_STEPS, 0))
-        fresh = wh.read_load(load_id)
-        brings = self.survey(fresh).get(load_id) or {"sectors": None, "companies": None, "dates": []}
-        if brings["sectors"]:
-            counts["dim_sector"] = load_dim_sector(wh, fresh)
-        if brings["companies"]:
-            counts["dim_company"] = load_dim_company(wh, fresh)
-            self.top_company += counts["dim_company"]
-        dates = set(brings["dates"])
-        # No fact can have a date that was unknown until now, so such a load needs no look at the existing facts.
-        only_new_dates = dates.isdisjoint(self.dates)
-        if not dates <= self.dates:
-            counts["dim_date"] = self._add_dates(list(dates - self.dates))
-        months, candidates = {d.replace(day=1) for d in dates}, fresh
-        if self.top_company > self.company_mark and self.last:  # rows staged before their company had a sector
-            joined = wh.read_star("dim_company").where(F.col("company_sk") > F.lit(self.company_mark))
-            older = wh.read_staging().where((F.col("load_id") <= F.lit(self.last)) & (F.col("load_id") != F.lit(load_id)))
-            history = older.join(joined.select("company_name"), "company_name", "left_semi")
-            earlier = {r[0] for r in history.where(F.col("trade_date").isNotNull())
-                       .select(F.trunc("trade_date", "month")).distinct().collect()}
-            if earlier:
-                months, candidates, only_new_dates = months | earlier, fresh.unionByName(history), False
-        if months:
-            years = [] if only_new_dates else sorted({m.year for m in months})
-            counts["fact_prices"] = load_fact_prices(wh, candidates, years=years, added_by=load_id)
-        self.last = max(self.last, load_id)
-        self.company_mark = self.top_company
-        self.loaded.append((counts, [load_id]))
-        return counts, sorted(months)
-
-    def done(self) -> None:
-        """Record that the loads so far are fully in the star, with all that is kept beside it."""
-        _record(self.wh, self.last, self.company_mark)
-        if self.loaded:
-            _audit(self.wh, *map(list, zip(*self.loaded)))
-        self.loaded = []
-
-
 class LoadsAhead:
     """What each of several staging loads adds to the star, worked out together and let in load by load.
 

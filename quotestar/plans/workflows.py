@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ TABLES = ("staging",) + star.STAR_STEPS
 
 def run_time_of(day: dt.date) -> dt.datetime:
     """A day's scheduled run time, 22:30 UTC, after that day's batch has landed."""
-    return dt.datetime(day.year, day.month, day.day, 22, 30, tzinfo=UTC)
+    return dt.datetime(day.year, day.month, day.day, tzinfo=UTC) + ingest.RUN_AT
 
 
 def daily_run(wh: Warehouse, inputs: MarketInputs, as_of: dt.date,
@@ -63,29 +62,22 @@ def resume_star_load(wh: Warehouse, stopped_after=("dim_sector", "dim_company"))
 def catch_up_runs(wh: Warehouse, inputs: MarketInputs, first: dt.date, last: dt.date) -> list:
     """One ingest and star load per calendar day from ``first`` to ``last``, each seeing what had landed.
 
-    A day's ingest depends only on staging, so it runs while the previous
-    day's star load is still writing; star loads themselves run one after
-    another in day order.  Returns (run_date, staged_rows, facts_inserted) per day.
+    What the days stage and add to the star is worked out together.  It is then
+    let in day by day, so after each run staging and star are what an ingest and
+    a star load on that day leave.  Returns (run_date, staged_rows, facts_inserted) per day.
     """
     days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-    out = []
-    ingests = ingest.SuccessiveIngests(wh, inputs)
-    with star.SuccessiveLoads(wh) as loads, ThreadPoolExecutor(max_workers=1) as star_worker:
-        pending = None
-        for day in days:
-            result = ingests.run(day, run_time_of(day))
-            if result.load_id is None:
-                out.append((day, 0, None))
-                continue
-            if pending is not None:
-                pending.result()
-            pending = star_worker.submit(loads.load, result.load_id)
-            out.append((day, int(result.rows_written), pending))
-        if pending is not None:
-            pending.result()
-            loads.done()
-    ingests.finish()
-    return [(day, staged, load.result()[0]["fact_prices"] if load else 0) for day, staged, load in out]
+    if max(wh.staged_loads(), default=0) > star.last_loaded_load_id(wh):  # left by a run that stopped before its star load
+        star.load_star_new_loads(wh)
+    ingests, facts = ingest.ingests_ahead(wh, inputs, first, last), {}
+    if ingests.loads:
+        with star.LoadsAhead(wh, ingests.aside, [load for load, _ in ingests.loads.values()]) as ahead:
+            for day, (load, _) in ingests.loads.items():
+                wh.admit_load(ingests.aside, load, 0)
+                facts[day] = ahead.admit(load)["fact_prices"]
+            ahead.done()
+    ingest.keep_unparsed(wh, inputs, run_time_of(last))
+    return [(day, ingests.loads.get(day, (0, 0))[1], facts.get(day, 0)) for day in days]
 
 
 def rebuild_star(wh: Warehouse) -> dict:

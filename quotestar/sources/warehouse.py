@@ -35,13 +35,10 @@ _PROCESS_LOCKS_GUARD = threading.Lock()
 _GENERATION = T.StructType([T.StructField("generation", T.LongType())])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
-    """Parquet at ``path`` read with ``schema``, or an empty frame when nothing is there yet.
-
-    ``base`` is the table's folder when ``path`` is one of its partitions.
-    """
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty frame when nothing is there yet."""
     try:
-        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -116,12 +113,6 @@ class Warehouse:
     def read_staging(self) -> DataFrame:
         return read_or_empty(self.spark, self.staging_path, schemas.STAGING).select(*schemas.STAGING_COLUMNS)
 
-    def read_load(self, load_id: int) -> DataFrame:
-        """One staging load, read from its own folder without listing the others."""
-        rows = read_or_empty(self.spark, f"{self.staging_path}/load_id={int(load_id)}", schemas.STAGING,
-                             self.staging_path)
-        return rows.select(*schemas.STAGING_COLUMNS)
-
     def staged_loads(self) -> list[int]:
         """The numbers of the loads in staging, by its folders."""
         fs, staging = self._file(self.staging_name)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from quotestar import schemas
 from quotestar.plans import audits, indicators, ingest, reports, star, workflows
-from quotestar.sources.landed import read_inputs
+from quotestar.sources.landed import MarketInputs, read_inputs
 from quotestar.sources.warehouse import Warehouse
 from quotestar.sources.workspace import new_work_dir
 
@@ -30,6 +30,23 @@ def test_catch_up_equals_plain_daily_runs(spark, data_dir):
     assert sorted(map(repr, fast.read_staging().collect())) == sorted(map(repr, plain.read_staging().collect()))
 
 
+def test_catching_up_reads_landed_bars_once_for_all_days(spark, warehouse, monkeypatch):
+    # Landings and prices are made up for the test.
+    def bar(day, month, batch, *landed):
+        return ("A", f"2026-{month:02}-{day:02}", *[1.0] * 6, batch, dt.datetime(2026, 7, *landed, tzinfo=dt.timezone.utc))
+
+    bars = [bar(30, 6, 1, 1, 22), bar(1, 7, 1, 1, 22), bar(2, 7, 2, 3, 22, 30), bar(3, 7, 3, 4, 22, 30, 0, 1), bar(1, 7, 3, 4, 9),
+            bar(4, 7, 4, 5, 23)]
+    one = lambda row, schema: spark.createDataFrame([row], schema)
+    inputs = MarketInputs(spark.createDataFrame(bars, schemas.LANDED_BARS), one(("A", 0), schemas.UNIVERSE),
+                          one(("A", "Acme", 0), schemas.NAMES), one(("A", "Energy", 0), schemas.SECTORS))
+    reads, between = [], ingest.bars_between
+    monkeypatch.setattr(ingest, "bars_between", lambda *a: reads.append(a) or between(*a))
+    runs = workflows.catch_up_runs(warehouse, inputs, dt.date(2026, 7, 2), dt.date(2026, 7, 6))
+    assert [r[1:] for r in runs] == [(2, 2), (1, 1), (0, 0), (1, 1), (1, 1)]
+    assert len(reads) == 1 and warehouse.staged_loads() == [1, 2, 3, 4]
+
+
 def test_names_that_return_are_listed_again(spark):
     names = spark.createDataFrame(
         [("A", "One", 1), ("A", "One", 2), ("A", "Two", 5), ("A", "One", 9), ("B", "Bee", 3)],
