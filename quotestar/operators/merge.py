@@ -29,13 +29,12 @@ def sector_members(staging: DataFrame, dim_sector: DataFrame) -> DataFrame:
 def company_sectors(staging: DataFrame, dim_sector: DataFrame) -> DataFrame:
     """One sector key per staged company name: its sector with the lowest load_id, then the lowest name.
 
-    A min over an ordering struct is aggregated map-side first, so a company
-    staged many times costs one row per partition in the shuffle.
+    Rows are first reduced to one per company and sector, which needs no sorting, so the choice is made among few.
     """
-    staged = staging.where(F.col("company_name").isNotNull() & F.col("sector").isNotNull())
+    staged = staging.where(F.col("company_name").isNotNull() & F.col("sector").isNotNull()) \
+        .groupBy("company_name", "sector").agg(F.min("load_id").alias("load_id"))
     keyed = join_small(
-        staged.select("company_name", "load_id", "sector"),
-        dim_sector.select(F.col("sector_name").alias("sector"), "sector_sk"), "sector", "inner",
+        staged, dim_sector.select(F.col("sector_name").alias("sector"), "sector_sk"), "sector", "inner",
     )
     first = keyed.groupBy("company_name").agg(
         F.min(F.struct("load_id", "sector", "sector_sk")).alias("pick")
@@ -153,6 +152,17 @@ def new_facts(staging: DataFrame, dim_date: DataFrame, dim_company: DataFrame,
     return firsts.join(fact.select("date_sk", "company_sk"), ["date_sk", "company_sk"], "left_anti")
 
 
+def missing_pairs(staging: DataFrame, dim_date: DataFrame, dim_company: DataFrame, fact: DataFrame) -> DataFrame:
+    """Staged (date, company) pairs without a fact, each with the load that staged it first.
+
+    Only keys are dealt out, and nothing is sorted, so looking through all of staging again costs little.
+    """
+    staged = resolve_fact_keys(staging, dim_date, dim_company).select("date_sk", "company_sk", "load_id", F.lit(False).alias("there"))
+    there = fact.select("date_sk", "company_sk", F.lit(None).cast("long").alias("load_id"), F.lit(True).alias("there"))
+    return staged.unionByName(there).groupBy("date_sk", "company_sk").agg(
+        F.min("load_id").alias("load_id"), F.max("there").alias("there")).where("not there").drop("there")
+
+
 def star_view(fact: DataFrame, dim_date: DataFrame, dim_company: DataFrame,
               dim_sector: DataFrame) -> DataFrame:
     """Each fact with its date attributes, company name and the sector of that company's sector key.

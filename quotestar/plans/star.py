@@ -84,6 +84,8 @@ def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None =
 
     ``years`` limits the existing fact read to those partitions, when the
     caller knows the candidates' years; with none, no candidate can be there yet.
+    Without it all of staging is looked through for pairs that lack a fact, and
+    bars are read only from the loads that staged such pairs first.
     ``added_by`` is kept beside the facts: the staging load whose star load adds them.
     """
     dim_date = wh.read_star("dim_date", generation)
@@ -91,6 +93,14 @@ def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None =
     fact = wh.read_star("fact_prices", generation)
     if years is not None:
         fact = fact.where(F.col("trade_year").isin(years) if years else F.lit(False))
+    elif not fact.isEmpty():
+        missing = merge.missing_pairs(staging, dim_date, dim_company, fact).checkpoint()
+        loads = [r[0] for r in missing.select("load_id").distinct().collect()]
+        if not loads:
+            return 0
+        bars = merge.resolve_fact_keys(staging.where(F.col("load_id").isin(loads)), dim_date, dim_company)
+        facts = merge.first_written_bars(bars).join(missing.select("date_sk", "company_sk"), ["date_sk", "company_sk"], "left_semi")
+        return wh.append_star("fact_prices", facts.withColumn("added_by", F.lit(added_by).cast("long")), generation)
     facts = merge.new_facts(staging, dim_date, dim_company, fact).withColumn("added_by", F.lit(added_by).cast("long"))
     return wh.append_star("fact_prices", facts, generation)
 

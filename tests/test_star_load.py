@@ -66,6 +66,17 @@ def test_two_loads_then_replay(spark, warehouse):
         (4, 3, 20.0, 0), (5, 1, 13.0, 300)]
 
 
+def test_later_loads_sort_only_bars_of_loads_that_add_facts(spark, warehouse, monkeypatch):
+    sorted_loads, firsts = [], merge.first_written_bars
+    monkeypatch.setattr(merge, "first_written_bars", lambda keyed, *a: sorted_loads.append(
+        {r[0] for r in keyed.select("load_id").distinct().collect()}) or firsts(keyed, *a))
+    for n in (1, 2):
+        warehouse.write_loads(staging_rows(spark, [r for r in ROWS if r[0] == n]))
+        star.load_star(warehouse)
+    assert star.load_star(warehouse)["fact_prices"] == 0
+    assert sorted_loads == [{1}, {2}] and warehouse.read_star("fact_prices").count() == 6
+
+
 def test_stopped_load_is_completed_by_rerun(spark, warehouse):
     wh = warehouse
     wh.write_loads(staging_rows(spark, ROWS))
