@@ -26,6 +26,9 @@ from quotestar.sources.warehouse import Warehouse
 
 STAR_STEPS = ("dim_sector", "dim_company", "dim_date", "fact_prices")
 
+#: So many (date, company) pairs are sent to every task, at about 50 bytes each.
+FEW_PAIRS = 1_000_000
+
 _LEDGER = T.StructType(
     [T.StructField("last_load_id", T.LongType()), T.StructField("max_company_sk", T.LongType())]
 )
@@ -95,11 +98,13 @@ def load_fact_prices(wh: Warehouse, staging: DataFrame, generation: int | None =
         fact = fact.where(F.col("trade_year").isin(years) if years else F.lit(False))
     elif not fact.isEmpty():
         missing = merge.missing_pairs(staging, dim_date, dim_company, fact).checkpoint()
-        loads = [r[0] for r in missing.select("load_id").distinct().collect()]
+        loads = dict(missing.groupBy("load_id").count().collect())
         if not loads:
             return 0
-        bars = merge.resolve_fact_keys(staging.where(F.col("load_id").isin(loads)), dim_date, dim_company)
-        facts = merge.first_written_bars(bars).join(missing.select("date_sk", "company_sk"), ["date_sk", "company_sk"], "left_semi")
+        if sum(loads.values()) <= FEW_PAIRS:  # bars of other pairs then drop out before they are dealt out
+            missing = F.broadcast(missing)
+        bars = merge.resolve_fact_keys(staging.where(F.col("load_id").isin(list(loads))), dim_date, dim_company)
+        facts = merge.first_written_bars(bars.join(missing, ["date_sk", "company_sk"], "left_semi"))
         return wh.append_star("fact_prices", facts.withColumn("added_by", F.lit(added_by).cast("long")), generation)
     facts = merge.new_facts(staging, dim_date, dim_company, fact).withColumn("added_by", F.lit(added_by).cast("long"))
     return wh.append_star("fact_prices", facts, generation)
