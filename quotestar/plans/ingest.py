@@ -89,7 +89,7 @@ def extract_increment(inputs: MarketInputs, staging: DataFrame, as_of: dt.date,
 
 
 def _stage(wh: Warehouse, rows: DataFrame, load_id: int) -> int:
-    return wh.write_loads(rows.withColumn("load_id", F.lit(load_id).cast("long")))
+    return wh.add_load(rows, load_id)
 
 
 def keep_unparsed(wh: Warehouse, inputs: MarketInputs, run_time) -> int:

@@ -134,6 +134,20 @@ class Warehouse:
             partition_by=["load_id", "part"], dynamic=True, name="w-staging",
         )
 
+    def add_load(self, df: DataFrame, load_id: int) -> int:
+        """Write staged rows as a new load and move it into staging at once; without rows there is none.
+
+        All rows go to one folder, so they are not sorted by folder first.
+        """
+        aside = f"incoming/{uuid.uuid4().hex}/load_id={load_id}"
+        rows = write_counted(df.select(*schemas.STAGED_COLUMNS), self.path(aside), name="w-staging")
+        if rows:
+            fs, target = self._file(f"{self.staging_name}/load_id={load_id}/part=0")
+            if fs.exists(target):
+                raise FileExistsError(f"{target} is there already; another ingest may have added it")
+            self._move(fs, self._file(aside)[1], target)
+        return rows
+
     def set_aside_loads(self, df: DataFrame) -> str:
         """Write staged rows by ``load_id`` outside staging; ``admit_load`` then lets them in one load at a time."""
         aside = f"incoming/{uuid.uuid4().hex}"

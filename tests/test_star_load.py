@@ -166,3 +166,12 @@ def test_bars_are_sorted_only_after_they_are_dealt_out(spark):
     plan = merge.first_written_bars(keyed)._jdf.queryExecution().executedPlan().toString()
     before, _, dealt = plan.partition("Exchange hashpartitioning(date_sk")
     assert "Sort" in before and dealt and "Sort" not in dealt and "Exchange" not in dealt
+
+
+def test_a_new_load_moves_in_once_and_never_empty(spark, warehouse):
+    rows = staging_rows(spark, ROWS)
+    assert warehouse.add_load(rows.where("false"), 1) == 0 and warehouse.staged_loads() == []
+    assert warehouse.add_load(rows, 1) == len(ROWS) == warehouse.read_staging().where("load_id = 1").count()
+    with pytest.raises(FileExistsError):
+        warehouse.add_load(rows, 1)
+    assert warehouse.read_staging().count() == len(ROWS)
