@@ -8,7 +8,7 @@ nothing and a stopped load is finished by running it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar import schemas
@@ -120,24 +120,18 @@ FIRST_WRITTEN_ORDER = ["load_id", "batch_id", "ticker"] + schemas.MEASURES_STAGE
 def first_written_bars(keyed: DataFrame, ahead: list | None = None) -> DataFrame:
     """One row per (date_sk, company_sk) holding all six measures of its first-written staged bar.
 
-    Bars are dealt out by pair before they are aggregated, as most pairs have few of them: sorting them once, in
-    small partitions, spills nothing, and a hot ticker is spread over its dates.  The year follows from the date, so it
-    rides along instead of being a key.
+    Bars are dealt out by pair and sorted once, in small partitions, as most pairs have few of them; a hot ticker is
+    spread over its dates.  The year follows from the date.  It leads the sort, so that facts are written by year without
+    another one.
     ``ticker`` and ``batch_id`` tell which share class and delivery the bar came from.
     Columns in ``ahead``, without nulls, go before that order and are kept.
     """
-    order, ahead = [F.col(c).alias(f"a_{c}") for c in ahead or []], ahead or []
-    for c in FIRST_WRITTEN_ORDER:
-        order += _nulls_last(c)
+    ahead = ahead or []
     rows = keyed.select("date_sk", "company_sk", "trade_year", *ahead, *FIRST_WRITTEN_ORDER)
-    firsts = rows.repartition("date_sk", "company_sk").groupBy("date_sk", "company_sk").agg(
-        F.min(F.struct(*order)).alias("p"), F.max("trade_year").alias("trade_year"))
-    return firsts.select(
-        "date_sk", "company_sk",
-        *[F.col(f"p.{m}").alias(m) for m in schemas.MEASURES_STAGED],
-        F.col("trade_year").cast("int").alias("trade_year"), F.col("p.ticker").alias("ticker"),
-        F.col("p.batch_id").alias("batch_id"), *[F.col(f"p.a_{c}").alias(c) for c in ahead],
-    )
+    first = Window.partitionBy("trade_year", "date_sk", "company_sk").orderBy(
+        *[F.col(c).asc_nulls_last() for c in [*ahead, *FIRST_WRITTEN_ORDER]])
+    firsts = rows.repartition("date_sk", "company_sk").withColumn("nth", F.row_number().over(first)).where("nth = 1")
+    return firsts.select("date_sk", "company_sk", *schemas.MEASURES_STAGED, "trade_year", "ticker", "batch_id", *ahead)
 
 
 def new_facts(staging: DataFrame, dim_date: DataFrame, dim_company: DataFrame,

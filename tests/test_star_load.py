@@ -168,6 +168,15 @@ def test_bars_are_sorted_only_after_they_are_dealt_out(spark):
     assert "Sort" in before and dealt and "Sort" not in dealt and "Exchange" not in dealt
 
 
+def test_first_written_bars_come_sorted_by_year(spark, warehouse):
+    """Writing facts by year then needs no second sort."""
+    warehouse.write_loads(staging_rows(spark, ROWS))
+    star.load_star(warehouse)
+    keyed = merge.resolve_fact_keys(warehouse.read_staging(), warehouse.read_star("dim_date"), warehouse.read_star("dim_company"))
+    plan = merge.first_written_bars(keyed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Sort [trade_year") == 1
+
+
 def test_a_new_load_moves_in_once_and_never_empty(spark, warehouse):
     rows = staging_rows(spark, ROWS)
     assert warehouse.add_load(rows.where("false"), 1) == 0 and warehouse.staged_loads() == []
