@@ -335,8 +335,10 @@ def _backfilled(spark: SparkSession, folder: str) -> tuple[Warehouse, ingest.Ing
 def _backfill(wh: Warehouse, i: MarketInputs) -> ingest.IngestResult:
     """Backfill the lagging tickers over 2000-01-01 .. 2027-01-01, then load the star."""
     landed = transform.transform_bars(i.bars, i.universe, i.names, i.sectors)
-    # Pinned before the backfill writes to staging, which the report reads.
-    lagging = audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker").checkpoint()
+    # Written before the backfill adds to staging, which the report reads; the planner then knows that the list is short.
+    wh.write_table("lagging_tickers", audits.ticker_lag_report(landed, wh.read_staging(), DEFAULT_AS_OF).select("ticker"),
+                   mode="overwrite")
+    lagging = wh.read_table("lagging_tickers", "ticker string")
     result = ingest.backfill_tickers(wh, i, lagging, dt.date(2000, 1, 1), DEFAULT_AS_OF)
     star.load_star(wh)
     return result

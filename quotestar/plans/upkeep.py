@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestar import schemas
@@ -70,13 +70,16 @@ def compact_staging(wh: Warehouse) -> DataFrame:
     """Leave one staged row of each set of copies; returns the rows of every load before and after.
 
     Copies are equal in all but their load and batch.  The one with the lowest load stays, then the one with the lowest
-    batch: the row that a star load would take.  Rows without a date all stay.
+    batch: the row that a star load would take.  Rows without a date all stay.  Rows are dealt out by bar and sorted once, as
+    few of them are copies.
     """
     wh.refuse_stream_fed()
     staging = wh.read_staging()
-    same = [c for c in schemas.STAGING_COLUMNS if c not in ("load_id", "batch_id")]
-    first = F.min(F.struct("load_id", F.col("batch_id").isNull(), "batch_id")).alias("first")
-    kept = staging.where("trade_date is not null").groupBy(*same).agg(first).select(*same, "first.batch_id", "first.load_id")
+    bar = ["ticker", "trade_date"]
+    same = bar + [c for c in schemas.STAGING_COLUMNS if c not in ("load_id", "batch_id", *bar)]
+    first = Window.partitionBy(*same).orderBy("load_id", F.col("batch_id").asc_nulls_last())
+    kept = (staging.where("trade_date is not null").repartition(*bar)
+            .withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("nth"))
     wh.replace_staging(kept.unionByName(staging.where("trade_date is null")))
     count = lambda df, name: df.groupBy("load_id").agg(F.count("*").alias(name))
     return count(staging, "rows_before").join(count(wh.read_staging(), "rows_after"), "load_id", "left").select(

@@ -112,3 +112,11 @@ def test_compacted_staging_gives_the_same_star(spark, monkeypatch):
     star.load_star(fresh)
     assert _facts(fresh) == _facts(wh)
     assert all(r["rows_before"] == r["rows_after"] for r in upkeep.compact_staging(again).collect())
+
+
+def test_compaction_leaves_the_staying_row_as_it_was(spark, warehouse):
+    bar = (dt.date(2024, 1, 2), "AA", -0.0, *[1.0] * (MEASURES - 2), 5, "Acme", "Energy")
+    warehouse.write_loads(spark.createDataFrame([(*bar, None, 1), (*bar, 2, 1), (*bar, 1, 2)], schemas.STAGING))
+    upkeep.compact_staging(warehouse)
+    stays, = warehouse.read_staging().collect()
+    assert (str(stays["open_price"]), stays["load_id"], stays["batch_id"]) == ("-0.0", 1, 2)
