@@ -35,6 +35,8 @@ GROUPS = 128
 LEAF = 16
 PART = 1_000
 ROWS = 4_000
+#: So many wanted sets are named to every task, at about 20 bytes each.
+FEW_SETS = 4_000_000
 
 
 @cache
@@ -149,6 +151,15 @@ def _linked(n: pd.Series, shingles: pd.Series, near_n: pd.Series, near_shingles:
     return pd.Series([bool(_alike(_shared(s, t), a, b)) for a, s, b, t in zip(n, shingles, near_n, near_shingles)])
 
 
+def _sets(described: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets that ``wanted`` names by ``same``, each once.  Sets of other texts drop out before any are dealt out."""
+    named = stored(wanted.select(F.xxhash64("same").alias("name")).distinct(), "wanted-sets")
+    if named.count() <= FEW_SETS:
+        named = F.broadcast(named)
+    return described.join(named, F.xxhash64("same") == F.col("name"), "left_semi").select(
+        "same", "n", "counts", "shingles").dropDuplicates(["same"])
+
+
 def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key, n_shingles, component_id`` per row of ``docs``: the size of its set and the least key reachable by links.
 
@@ -168,14 +179,16 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
         F.collect_list(F.struct("key", "least", (F.col("texts") > COMMON).alias("common"))).alias("met"))
     common = F.size(F.filter("met", lambda m: m["common"]))
     crowded = (common > SPARE_KEYS) | (4 * common >= 3 * F.col("n"))
-    met = stored(meetings.select("same", "id", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
+    met = stored(meetings.select("same", "id", "n", F.inline(F.filter("met", lambda m: ~m["common"] | crowded))).drop("common"), "meetings")
 
-    # Most links: every text against the least text it meets most often.
-    sets = described.select("same", "n", "counts", "shingles").dropDuplicates(["same"])
-    best = (met.where("id != least").groupBy("same", "id", "least").count()
+    # Most links: every text against the least text it meets most often.  Texts that meet seldom are left to the search below.
+    best = (met.where("id != least").groupBy("same", "id", "n", "least").count()
+            .where((F.col("count") > SPARE_KEYS) | (4 * F.col("count") > F.col("n")))
             .groupBy("same", "id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("near")))
     near = distinct.select(F.col("id").alias("near"), F.col("same").alias("near_same"))
-    pairs = best.join(near, "near").join(sets.select("same", "n", "shingles"), "same").join(
+    best = stored(best.join(near, "near"), "nearest-texts")
+    sets = _sets(described, best.select("same").union(best.select("near_same")))
+    pairs = best.join(sets.select("same", "n", "shingles"), "same").join(
         sets.select(F.col("same").alias("near_same"), F.col("n").alias("near_n"), F.col("shingles").alias("near_shingles")),
         "near_same")
     links = stored(pairs.where(F.pandas_udf(_linked, "boolean")("n", "shingles", "near_n", "near_shingles")).select(
@@ -187,11 +200,13 @@ def link_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
               .select("same", "id", "key", F.coalesce("component_id", "id").alias("component")))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
     blocks = paired_parts(placed.join(open_keys, "key"), ["key"], "same", PART).drop("key")
-    blocks = stored(blocks.join(sets.select("same", "n", "counts"), "same"), "text-blocks")
+    counts = described.select("same", "n", "counts").dropDuplicates(["same"])
+    blocks = stored(blocks.join(counts, "same"), "text-blocks")
     in_groups = lambda rows: rows.withColumn("group", F.pmod("block", F.lit(max(1, rows.count() // ROWS)))).groupBy("group")
     still = stored(in_groups(blocks).applyInPandas(
         _open_members, "block bigint, own bigint, within boolean, id bigint, component bigint"), "open-texts")
-    still = stored(still.join(distinct.select("id", "same"), "id").join(sets, "same"), "open-sets")
+    still = still.join(distinct.select("id", "same"), "id")
+    still = stored(still.join(_sets(described, still), "same"), "open-sets")
     more = stored(in_groups(still).applyInPandas(_links, "a bigint, b bigint"), "more-text-links")
     component = connected_components(links.union(more)) if not more.isEmpty() else component
 

@@ -317,3 +317,12 @@ def test_words_are_hashed_in_small_groups_of_characters(monkeypatch):
     assert found() == small and len(small) == 1200
     monkeypatch.undo()
     assert sum(len(row) for row, _, _ in mixing._words(pd.Series(["one two " * 80_000]))) == 2  # a long text stays in one group
+
+
+def test_only_wanted_sets_are_dealt_out(spark, monkeypatch):
+    described = spark.createDataFrame([(bytes([i % 5]), i % 5, b"c", b"s") for i in range(20)],
+                                      "same binary, n bigint, counts binary, shingles binary")
+    wanted = described.where("n in (1, 3)").select("same")
+    for few in (similar_texts.FEW_SETS, 0):
+        monkeypatch.setattr(similar_texts, "FEW_SETS", few)
+        assert sorted(r["n"] for r in similar_texts._sets(described, wanted).collect()) == [1, 3]
